@@ -81,6 +81,14 @@ def sensor_key(name: Column) -> Column:
     return F.when(prefix != "", prefix).otherwise(F.lower(F.trim(name)))
 
 
+def sensor_key_of(name: str) -> str:
+    """``sensor_key`` of a name known when the plan is built (a store column)."""
+    import re
+
+    match = re.match(r"(?i)^(col_[0-9]+)", name)
+    return match.group(1).lower() if match else name.strip().lower()
+
+
 def trim_space(col: Column) -> Column:
     """Trim every kind of white space at both ends."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")

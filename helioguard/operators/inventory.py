@@ -31,13 +31,15 @@ def merge_inventory(stored: DataFrame, delta: DataFrame, as_of: str) -> DataFram
     in the counts; an empty delta changes nothing.
     """
     t = F.lit(as_of).cast("timestamp_ntz")
-    both = stored.select(*INVENTORY_KEY, "min_time", "max_time", "row_count", "last_updated").unionByName(
-        delta.select(*INVENTORY_KEY, "min_time", "max_time", "row_count", t.alias("last_updated")))
+    both = stored.select(*INVENTORY_KEY, "min_time", "max_time", "row_count", "last_updated",
+                         F.lit(False).alias("_delta")).unionByName(
+        delta.select(*INVENTORY_KEY, "min_time", "max_time", "row_count", t.alias("last_updated"),
+                     F.lit(True).alias("_delta")))
     return both.groupBy(*INVENTORY_KEY).agg(
         F.min("min_time").alias("min_time"),
         F.max("max_time").alias("max_time"),
         F.sum("row_count").cast("long").alias("row_count"),
-        F.max("last_updated").alias("last_updated"),
+        F.coalesce(F.max(F.when(F.col("_delta"), t)), F.max("last_updated")).alias("last_updated"),
     )
 
 

@@ -21,12 +21,14 @@ def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str =
                    salt_source: str | None = None) -> DataFrame:
     """Equi-join a large fact table to a small dimension on ``keys``.
 
-    The dimension is broadcast when it has at most ``max_rows`` rows.  If it
+    The dimension is persisted and counted first, so the count and the join
+    share one evaluation.  It is broadcast when it has at most ``max_rows`` rows.  If it
     is larger, each dimension row is replicated ``salt_buckets`` times and
     every fact row picks one copy by hashing ``salt_source`` (or all of its
     key columns), so a key holding a third of the facts still spreads over
     ``salt_buckets`` tasks.
     """
+    dim = dim.persist()
     if dim.count() <= max_rows:
         return fact.join(F.broadcast(dim), keys, how)
     source = [F.col(salt_source)] if salt_source else [F.col(c) for c in fact.columns]
@@ -57,6 +59,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], ts:
     cond: Column = F.col(f"_p.{ts}").between(F.col(f"_i.{start}"), F.col(f"_i.{end}"))
     for k in keys + ["_day"]:
         cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
+    bucketed = bucketed.persist()
     small = F.broadcast(bucketed) if bucketed.count() <= max_rows else bucketed
     joined = probe.alias("_p").join(small.alias("_i"), cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):

@@ -91,26 +91,3 @@ def unbound_rules(rules: DataFrame, bindings: DataFrame, catalog: DataFrame) ->
         .join(bindings.select(*key).distinct(), key, "left_anti")
         .withColumn("is_regex", F.col("column_pattern").contains("*") | F.col("column_pattern").contains("^"))
     )
-
-
-def rule_fails(rule: Column, value: Column) -> Column:
-    """Whether ``value`` fails ``rule`` (a struct with type, bounds and allowed values).
-
-    range: outside inclusive optional bounds, NULL passes; not_null: NULL
-    fails; enum: a present value not in the list (a missing or empty list
-    fails every present value); NOT_POSITIVE_IN_RANGE never fails.
-    """
-    rtype = rule["rule_type"]
-    lo, hi, allowed = rule["min_value"], rule["max_value"], rule["allowed_values"]
-    out_of_range = value.isNotNull() & (
-        (lo.isNotNull() & (value < lo)) | (hi.isNotNull() & (value > hi))
-    )
-    not_allowed = value.isNotNull() & (
-        allowed.isNull() | (F.size(allowed) == 0) | ~F.coalesce(F.array_contains(allowed, value), F.lit(False))
-    )
-    return (
-        F.when(rtype == "range", out_of_range)
-        .when(rtype == "not_null", value.isNull())
-        .when(rtype == "enum", not_allowed)
-        .otherwise(F.lit(False))
-    )

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from helioguard.functions.text import sensor_key
+from helioguard.functions.text import sensor_key_of
 from helioguard.operators.joins import join_dimension
-from helioguard.operators.rules import active_rules, rule_fails
+from helioguard.operators.rules import active_rules
 
 # Mean irradiance above this (W/m²) means the plant is producing.
 GHI_THRESHOLD = 50
@@ -48,6 +48,14 @@ def sensor_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, T.DecimalType) and f.name not in META_COLUMNS]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def plant_profiles(rules: DataFrame, bindings: DataFrame, ghi: DataFrame, waivers: DataFrame,
                    sensors: list[str]) -> DataFrame:
     """One row per plant with an active rule: per store column, its rules,
@@ -66,56 +74,63 @@ def plant_profiles(rules: DataFrame, bindings: DataFrame, ghi: DataFrame, waiver
         "plant_id", F.lit("plant").alias("_kind"), F.lit(None).cast("string").alias("_name"),
         F.lit(None).cast(_RULE).alias("_rule"), F.lit(None).cast(_SPAN).alias("_span"))
     items = plants.unionByName(bound).unionByName(flags).unionByName(spans)
-    aggs = [F.max(F.col("_kind") == "plant").alias("_has_rules")]
+    key_of = [sensor_key_of(c) for c in sensors]
+    aggs = ["max(_kind = 'plant') AS _has_rules"]
     for i, c in enumerate(sensors):
-        key = sensor_key(F.lit(c))
-        aggs.append(F.collect_list(F.when((F.col("_kind") == "rule") & (F.col("_name") == c), F.col("_rule")))
-                    .alias(f"_rules_{i}"))
-        aggs.append(F.coalesce(F.max(F.when(F.col("_kind") == "ghi", F.col("_name") == c)), F.lit(False))
-                    .alias(f"_ghi_{i}"))
-        aggs.append(F.collect_list(F.when((F.col("_kind") == "waiver") & (F.col("_name") == key), F.col("_span")))
-                    .alias(f"_waive_{i}"))
-    return items.groupBy("plant_id").agg(*aggs).where(F.col("_has_rules")).drop("_has_rules")
+        aggs.append(f"collect_list(CASE WHEN _kind = 'rule' AND _name = {_lit(c)} THEN _rule END) AS _rules_{i}")
+        aggs.append(f"coalesce(max(CASE WHEN _kind = 'ghi' THEN _name = {_lit(c)} END), false) AS _ghi_{i}")
+        aggs.append(f"collect_list(CASE WHEN _kind = 'waiver' AND _name = {_lit(key_of[i])} THEN _span END)"
+                    f" AS _waive_{i}")
+    return items.groupBy("plant_id").agg(*[F.expr(a) for a in aggs]).where(F.col("_has_rules")).drop("_has_rules")
 
 
-def severity_expr(sensors: list[str]) -> tuple[Column, Column]:
-    """(ghi_count, severity) of a profiled sample.
+def rule_fails_sql(rule: str, value: str) -> str:
+    """SQL predicate: does ``value`` fail ``rule`` (a struct with type, bounds and allowed values)?
 
-    With irradiance readings: error when their sum exceeds 50 per reading
-    (exact decimal comparison), else alarm.  Without: error in hours 6–17.
+    range: outside inclusive optional bounds, NULL passes; not_null: NULL
+    fails; enum: a present value not in the list (a missing or empty list
+    fails every present value); NOT_POSITIVE_IN_RANGE never fails.
     """
-    count = sum((F.when(F.col(f"_ghi_{i}") & F.col(c).isNotNull(), 1).otherwise(0)
-                 for i, c in enumerate(sensors)), F.lit(0))
-    total = sum((F.when(F.col(f"_ghi_{i}") & F.col(c).isNotNull(), F.col(c)).otherwise(F.lit(0).cast(T.DecimalType(26, 13)))
-                 for i, c in enumerate(sensors)), F.lit(0).cast(T.DecimalType(26, 13)))
-    by_ghi = F.when(total > F.lit(GHI_THRESHOLD) * count, F.lit("error")).otherwise(F.lit("alarm"))
-    by_clock = F.when(F.hour("ts").between(DAYTIME_FIRST_HOUR, DAYTIME_LAST_HOUR), F.lit("error")).otherwise(F.lit("alarm"))
-    return count.cast("int"), F.when(count > 0, by_ghi).otherwise(by_clock)
+    lo, hi, allowed = f"{rule}.min_value", f"{rule}.max_value", f"{rule}.allowed_values"
+    return (
+        f"CASE WHEN {rule}.rule_type = 'range' THEN ({value} IS NOT NULL AND "
+        f"(({lo} IS NOT NULL AND {value} < {lo}) OR ({hi} IS NOT NULL AND {value} > {hi}))) "
+        f"WHEN {rule}.rule_type = 'not_null' THEN {value} IS NULL "
+        f"WHEN {rule}.rule_type = 'enum' THEN ({value} IS NOT NULL AND ({allowed} IS NULL OR size({allowed}) = 0 "
+        f"OR NOT coalesce(array_contains({allowed}, {value}), false))) "
+        f"ELSE false END"
+    )
 
 
-def _fails_on(value: Column):
-    return lambda r: rule_fails(r, value)
-
-
-def _failure_of(sensor: str, value: Column, waived: Column):
-    return lambda r: F.struct(
-        r["column_pattern"].alias("column_pattern"), r["rule_type"].alias("rule_type"),
-        r["rule_id"].alias("rule_id"), F.lit(sensor).alias("sensor"), value.alias("value"),
-        waived.alias("waived"))
-
+def severity_expr(sensors: list[str]) -> tuple[Column, Column]:
+    """(ghi_count, severity) of a profiled sample.
 
-def _covers(ts: Column):
-    return lambda s: (s["start"] <= ts) & (ts <= s["end"])
+    With irradiance readings: error when their sum exceeds 50 per reading
+    (exact decimal comparison), else alarm.  Without: error in hours
+    6–17, else alarm.
+    """
+    present = [f"(_ghi_{i} AND {_q(c)} IS NOT NULL)" for i, c in enumerate(sensors)]
+    count = " + ".join(f"CASE WHEN {p} THEN 1 ELSE 0 END" for p in present) or "0"
+    total = " + ".join(f"CASE WHEN {p} THEN {_q(c)} ELSE CAST(0 AS DECIMAL(26,13)) END"
+                       for p, c in zip(present, sensors)) or "CAST(0 AS DECIMAL(26,13))"
+    severity = (
+        f"CASE WHEN ({count}) > 0 THEN CASE WHEN ({total}) > {GHI_THRESHOLD} * ({count}) THEN 'error' ELSE 'alarm' END "
+        f"WHEN hour(ts) BETWEEN {DAYTIME_FIRST_HOUR} AND {DAYTIME_LAST_HOUR} THEN 'error' ELSE 'alarm' END"
+    )
+    return F.expr(f"CAST(({count}) AS INT)"), F.expr(severity)
 
 
 def failures_expr(sensors: list[str]) -> Column:
     """Array of failures of a profiled sample, each with its waiver flag."""
     parts = []
     for i, c in enumerate(sensors):
-        value = F.col(c)
-        waived = F.exists(F.col(f"_waive_{i}"), _covers(F.col("ts")))
-        parts.append(F.transform(F.filter(F.col(f"_rules_{i}"), _fails_on(value)), _failure_of(c, value, waived)))
-    return F.concat(*parts)
+        v = _q(c)
+        waived = f"exists(_waive_{i}, s -> s.start <= ts AND ts <= s.end)"
+        parts.append(
+            f"transform(filter(_rules_{i}, r -> {rule_fails_sql('r', v)}), r -> named_struct("
+            f"'column_pattern', r.column_pattern, 'rule_type', r.rule_type, 'rule_id', r.rule_id, "
+            f"'sensor', {_lit(c)}, 'value', {v}, 'waived', {waived}))")
+    return F.expr("concat(" + ", ".join(parts) + ")")
 
 
 def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:

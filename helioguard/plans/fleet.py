@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ from helioguard.sources import landing
 from helioguard.sources.tables import Tables
 
 
+def small(df: DataFrame) -> DataFrame:
+    """Keep a small configuration-derived table in memory.
+
+    Layouts, rules and exclusions are a few rows per plant, but their plans
+    hold several shuffles; persisting them lets every branch of a job (and
+    later jobs with the same plan) reuse one evaluation.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Fleet:
     """Derived tables of all plants at one point in time (``as_of``)."""
 
@@ -46,19 +57,19 @@ class Fleet:
     # -- layout and rules ----------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.sensor_catalog(self.tables.plant_sensors)
+        return small(cat.sensor_catalog(self.tables.plant_sensors))
 
     @cached_property
     def ghi(self) -> DataFrame:
-        return cat.ghi_sensors(self.plants, self.catalog)
+        return small(cat.ghi_sensors(self.plants, self.catalog))
 
     @cached_property
     def rules(self) -> DataFrame:
-        return rl.rule_sync(self.tables.rule_entries)
+        return small(rl.rule_sync(self.tables.rule_entries))
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return rl.rule_bindings(self.rules, self.catalog)
+        return small(rl.rule_bindings(self.rules, self.catalog))
 
     # -- exclusions ------------------------------------------------------
     @cached_property
@@ -67,11 +78,11 @@ class Fleet:
 
     @cached_property
     def exclusions(self) -> DataFrame:
-        return exc.exclusion_sync(self.parsed_forms)
+        return small(exc.exclusion_sync(self.parsed_forms))
 
     @cached_property
     def waivers(self) -> DataFrame:
-        return exc.merged_waiver_intervals(self.exclusions)
+        return small(exc.merged_waiver_intervals(self.exclusions))
 
     # -- deduplication and validation -----------------------------------
     @cached_property

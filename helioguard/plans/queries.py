@@ -366,3 +366,115 @@ def ledger_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_intake(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, min_rows: int = 0) -> DataFrame:
     return Intake(Fleet(spark, tables_dir, as_of), min_rows).intake
+
+
+def batch_of(as_of: str) -> int:
+    """Load batch number (yyyymmdd) of a run at ``as_of``."""
+    return int(as_of[:10].replace("-", ""))
+
+
+def _zero(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+
+# -- the daily run -------------------------------------------------------------------
+def _new_runs(f: Fleet, files_loaded: DataFrame) -> DataFrame:
+    """One run per plant appended after its recorded runs, with the files it loaded."""
+    runs = f.tables.runs
+    last = runs.groupBy("plant_id").agg(F.max("run_number").alias("_last"))
+    t = F.lit(f.as_of).cast("timestamp_ntz")
+    return (f.plants.select("plant_id").join(last, "plant_id", "left").join(files_loaded, "plant_id", "left")
+            .select("plant_id", (F.coalesce("_last", F.lit(0)) + 1).cast("long").alias("run_number"),
+                    yyyymmdd(t).alias("batch_id"), t.alias("started_at"),
+                    F.coalesce("files_loaded", F.lit(0)).cast("int").alias("files_count")))
+
+
+def validation_run_of(f: Fleet, min_rows: int = 0) -> tuple[DataFrame, Intake, Fleet, DataFrame]:
+    """Summary of the daily run, with the intake, the fleet after the load and the new runs."""
+    intake = Intake(f, min_rows)
+    loaded = intake.loaded
+    combined = f.readings.unionByName(loaded.select(*f.readings.columns))
+    after = Fleet(f.spark, f.tables.root, f.as_of, readings=combined)
+    accepted = intake.verdicts.where(F.col("kind").isNull()).groupBy("plant_id").agg(
+        F.count("*").alias("files_loaded"))
+    new_runs = _new_runs(f, accepted)
+    all_runs = f.tables.runs.select(*new_runs.columns).unionByName(new_runs)
+    statuses = hist.run_status(all_runs).join(new_runs.select("plant_id", "run_number"), ["plant_id", "run_number"],
+                                              "left_semi")
+    history = history_replay(f, f.tables.runs)
+    last_active = history.where(F.col("status") == hist.ACTIVE).groupBy("plant_id").agg(
+        F.max_by(F.struct("error_count", "alarm_count", "cadence", "exclusions_min"), "run_number").alias("_p"))
+    cadence = met.sampling_cadence(f.plants, after.kept)
+    batch = batch_of(f.as_of)
+    excluded = exc.excluded_samples_run(f.plants, combined, after.exclusions, batch)
+    counts = combined.groupBy("plant_id").agg(F.count("*").alias("_rows"))
+    kept = after.kept.groupBy("plant_id").agg(F.count("*").alias("_kept"))
+    status = after.validation.groupBy("plant_id").agg(
+        *[F.count_if(F.col("status") == s).alias(f"rows_{s}") for s in ("success", "waived", "error")])
+    viol = met.violation_counts(f.plants, after.violations)
+    rows = loaded.groupBy("plant_id").agg(F.count("*").alias("rows_loaded"))
+    j = (f.plants.select("plant_id")
+         .join(statuses.select("plant_id", "status"), "plant_id", "left")
+         .join(accepted, "plant_id", "left").join(rows, "plant_id", "left")
+         .join(counts, "plant_id", "left").join(kept, "plant_id", "left").join(status, "plant_id", "left")
+         .join(viol, "plant_id", "left").join(cadence.select("plant_id", F.col("cadence").alias("_fresh_cad")),
+                                              "plant_id", "left")
+         .join(excluded.select("plant_id", F.col("excluded_samples").alias("_fresh_excl")), "plant_id", "left")
+         .join(last_active, "plant_id", "left"))
+    st = F.col("status")
+    cad = (F.when(st == hist.ACTIVE, F.col("_fresh_cad")).when(st == hist.PRESERVED, F.col("_p.cadence"))
+           .otherwise(F.lit("N/A")))
+    excl = (F.when(st == hist.ACTIVE, F.col("_fresh_excl")).when(st == hist.PRESERVED, F.col("_p.exclusions_min"))
+            .otherwise(F.lit(0)))
+    summary = j.select(
+        "plant_id", st.alias("run_status"), F.coalesce("files_loaded", F.lit(0)).cast("int").alias("files_loaded"),
+        _zero("rows_loaded").alias("rows_loaded"), (_zero("_rows") - _zero("_kept")).alias("duplicates"),
+        _zero("rows_success").alias("rows_success"), _zero("rows_waived").alias("rows_waived"),
+        _zero("rows_error").alias("rows_error"), _zero("error_violations").alias("error_violations"),
+        _zero("alarm_violations").alias("alarm_violations"), F.coalesce(cad, F.lit("N/A")).alias("cadence"),
+        F.coalesce(excl, F.lit(0)).cast("long").alias("excluded_samples"))
+    return summary, intake, after, new_runs
+
+
+def validation_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return validation_run_of(Fleet(spark, tables_dir, as_of))[0]
+
+
+def daily_notification_of(f: Fleet) -> DataFrame:
+    summary, intake, after, _ = validation_run_of(f)
+    errors = intake.verdicts.where(F.col("kind").isNotNull()).groupBy("plant_id").agg(
+        F.sort_array(F.collect_list(F.concat_ws(": ", "base_name", "kind"))).alias("file_errors"))
+    counts = met.violation_counts(f.plants, f.on_as_of_day(f.violations, "created_at"))
+    loads = met.load_counts(f.plants, f.on_as_of_day(f.validated, "created_at"),
+                            f.on_as_of_day(intake.inventory_after, "last_updated"))
+    coverage = met.annual_coverage(f.plants, intake.inventory_after.drop("last_updated"), f.as_of)
+    return rep.daily_notification(cat.plant_registry(f.plants), counts, loads, coverage, errors,
+                                  summary.select("plant_id", "run_status"))
+
+
+def daily_notification(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return daily_notification_of(Fleet(spark, tables_dir, as_of))
+
+
+def report_tables(f: Fleet) -> dict[str, DataFrame]:
+    """The dated per-plant reports: validated data, errors, exclusions, missing days."""
+    return {
+        "validados": rep.validated_report(f.on_as_of_day(f.validated, "created_at"), f.sensors),
+        "errores": rep.error_report(f.on_as_of_day(f.violations, "created_at"), f.rules),
+        "exclusiones": exc.exclusions_report(f.exclusions),
+        "dias_faltantes": inv.missing_days(f.inventory, f.as_of),
+    }
+
+
+def report_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    f = Fleet(spark, tables_dir, as_of)
+    exporting = daily_notification_of(f).where("should_export").select("plant_id")
+    stamp = yyyymmdd(F.lit(as_of).cast("timestamp_ntz")).cast("string")
+    parts = [t.groupBy("plant_id").agg(F.count("*").alias("rows")).select(
+        "plant_id", F.lit(name).alias("report"), "rows") for name, t in report_tables(f).items()]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return counts.join(exporting, "plant_id", "left_semi").where(F.col("rows") > 0).select(
+        "plant_id", "report", F.concat(F.lit("reporte_"), F.col("report"), F.lit("_"), stamp).alias("file_stem"),
+        F.col("rows").cast("long").alias("rows"))
