@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from helioguard.functions.numbers import POWER
 from helioguard.functions.text import sanitize_name, sensor_key
 from helioguard.functions.timeparse import parse_day_first_datetime, parse_day_first_stamp
-from helioguard.operators.joins import BROADCAST_MAX_ROWS, interval_join
+from helioguard.operators.joins import interval_join
 
 # Exact type labels used by the exclusion sheet, and the report section of each.
 MARKED_PERIOD = "Exclusión de periodo marcado"
@@ -153,8 +153,7 @@ def _type_like(pattern: str) -> Column:
     return F.trim(F.col("exclusion_type")).ilike(pattern)
 
 
-def purge_actions(validated: DataFrame, exclusions: DataFrame,
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def purge_actions(validated: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Pair validated samples with each in-force marked period containing them.
 
     The action is PROTECTED when an acceptance interval of the plant (any
@@ -166,9 +165,9 @@ def purge_actions(validated: DataFrame, exclusions: DataFrame,
     acceptance = merge_intervals(
         exclusions.where(_type_like(ACCEPTANCE_LIKE)), ["plant_id"], "exclusion_start", "exclusion_end",
         "exclusion_start", "exclusion_end")
-    pairs = interval_join(samples, marked, ["plant_id"], "ts", "exclusion_start", "exclusion_end", "inner", max_rows)
+    pairs = interval_join(samples, marked, ["plant_id"], "ts", "exclusion_start", "exclusion_end", "inner")
     protected = interval_join(pairs.select("raw_id", "plant_id", "ts").distinct(), acceptance, ["plant_id"], "ts",
-                              "exclusion_start", "exclusion_end", "left_semi", max_rows)
+                              "exclusion_start", "exclusion_end", "left_semi")
     return (
         pairs.join(protected.select("raw_id").withColumn("_protected", F.lit(True)), "raw_id", "left")
         .select("raw_id", "plant_id", "ts", "form_timestamp",
@@ -215,12 +214,11 @@ def effective_peak_power(params: DataFrame, exclusions: DataFrame, as_of: str) -
     )
 
 
-def excluded_sample_times(samples: DataFrame, exclusions: DataFrame,
-                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def excluded_sample_times(samples: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Distinct (plant, ts) of ``samples`` inside any in-force exclusion period."""
     times = samples.select("plant_id", "ts").distinct()
     periods = exclusion_periods(exclusions)
-    return interval_join(times, periods, ["plant_id"], "ts", "interval_start", "interval_end", "left_semi", max_rows)
+    return interval_join(times, periods, ["plant_id"], "ts", "interval_start", "interval_end", "left_semi")
 
 
 def count_per_plant(plants: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,8 +1,12 @@
 """Join strategies for small dimensions and time intervals.
 
-Dimensions (plant profiles, exclusion intervals) are broadcast only after
-their row count is checked; beyond the limit the join falls back to a
-shuffle that is salted so one hot plant does not land in a single task.
+Dimensions (plant profiles, layouts, exclusion intervals) are joined
+without a broadcast hint.  Adaptive query execution measures the
+dimension's real size once its stage has run and broadcasts it only below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger dimension gets
+a sort-merge join in which skewed partitions (a hot plant) are split.
+``join_dimension`` can instead salt the join explicitly, spreading a key
+that holds a third of all facts over ``salt_buckets`` tasks.
 """
 
 from __future__ import annotations
@@ -10,27 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-# Copies of each dimension row when the fact side is salted instead.
+# Copies of each dimension row when the fact side is salted.
 SALT_BUCKETS = 64
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS,
-                   salt_source: str | None = None) -> DataFrame:
+                   salt_buckets: int | None = None, salt_source: str | None = None) -> DataFrame:
     """Equi-join a large fact table to a small dimension on ``keys``.
 
-    The dimension is persisted and counted first, so the count and the join
-    share one evaluation.  It is broadcast when it has at most ``max_rows`` rows.  If it
-    is larger, each dimension row is replicated ``salt_buckets`` times and
-    every fact row picks one copy by hashing ``salt_source`` (or all of its
-    key columns), so a key holding a third of the facts still spreads over
-    ``salt_buckets`` tasks.
+    By default the strategy is left to adaptive execution (a broadcast when
+    the measured dimension is small, a skew-splitting sort-merge join
+    otherwise).  With ``salt_buckets`` each dimension row is replicated that
+    many times and every fact row picks one copy by hashing ``salt_source``
+    (or all of its columns), which bounds the work per task for any key.
     """
-    dim = dim.persist()
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), keys, how)
+    if not salt_buckets:
+        return fact.join(dim, keys, how)
     source = [F.col(salt_source)] if salt_source else [F.col(c) for c in fact.columns]
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*source), F.lit(salt_buckets)))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
@@ -45,8 +44,7 @@ def day_buckets(intervals: DataFrame, start: str, end: str, name: str = "_day")
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], ts: str,
-                  start: str, end: str, how: str = "inner",
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  start: str, end: str, how: str = "inner") -> DataFrame:
     """Join points to the intervals of the same key that contain them.
 
     Both ends are inclusive.  Intervals are split by calendar day so each
@@ -59,9 +57,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: list[str], ts:
     cond: Column = F.col(f"_p.{ts}").between(F.col(f"_i.{start}"), F.col(f"_i.{end}"))
     for k in keys + ["_day"]:
         cond = cond & (F.col(f"_p.{k}") == F.col(f"_i.{k}"))
-    bucketed = bucketed.persist()
-    small = F.broadcast(bucketed) if bucketed.count() <= max_rows else bucketed
-    joined = probe.alias("_p").join(small.alias("_i"), cond, how)
+    joined = probe.alias("_p").join(bucketed.alias("_i"), cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined.drop("_day")
     keep = [F.col(f"_p.{c}") for c in points.columns]

@@ -139,7 +139,7 @@ def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
     Samples of plants without an active rule are left out (they stay pending).
     """
     sensors = sensor_columns(kept)
-    joined = join_dimension(kept, profiles, ["plant_id"], "inner", salt_source="raw_id")
+    joined = join_dimension(kept, profiles, ["plant_id"], "inner")
     ghi_count, severity = severity_expr(sensors)
     failures = failures_expr(sensors)
     out = joined.select(*kept.columns, ghi_count.alias("ghi_count"), severity.alias("severity"),

@@ -389,13 +389,19 @@ def _new_runs(f: Fleet, files_loaded: DataFrame) -> DataFrame:
                     F.coalesce("files_loaded", F.lit(0)).cast("int").alias("files_count")))
 
 
-def validation_run_of(f: Fleet, min_rows: int = 0) -> tuple[DataFrame, Intake, Fleet, DataFrame]:
-    """Summary of the daily run, with the intake, the fleet after the load and the new runs."""
+def validation_run_of(f: Fleet, min_rows: int = 0, loaded: DataFrame | None = None,
+                      verdicts: DataFrame | None = None) -> tuple[DataFrame, Intake, Fleet, DataFrame]:
+    """Summary of the daily run, with the intake, the fleet after the load and the new runs.
+
+    ``loaded`` and ``verdicts`` default to a batch intake of the landed
+    files; a streaming intake passes the rows and verdicts it stored.
+    """
     intake = Intake(f, min_rows)
-    loaded = intake.loaded
+    loaded = intake.loaded if loaded is None else loaded
+    verdicts = intake.verdicts if verdicts is None else verdicts
     combined = f.readings.unionByName(loaded.select(*f.readings.columns))
     after = Fleet(f.spark, f.tables.root, f.as_of, readings=combined)
-    accepted = intake.verdicts.where(F.col("kind").isNull()).groupBy("plant_id").agg(
+    accepted = verdicts.where(F.col("kind").isNull()).groupBy("plant_id").agg(
         F.count("*").alias("files_loaded"))
     new_runs = _new_runs(f, accepted)
     all_runs = f.tables.runs.select(*new_runs.columns).unionByName(new_runs)

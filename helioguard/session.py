@@ -7,8 +7,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Largest dimension, measured at run time, that adaptive execution broadcasts.
+BROADCAST_LIMIT = "64MB"
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioguard",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with UTC wall-clock time, adaptive execution and no web UI.
 
     Timestamps in the store are zone-free; UTC keeps any conversion an
@@ -22,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
