@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 KEY = ["plant_id", "ts"]
 
 
+def first_ids(raw: DataFrame) -> DataFrame:
+    """The lowest ``raw_id`` of every (plant, ts).
+
+    A hash aggregation with map-side combining: a timestamp repeated in a
+    third of all rows still reaches the reducer as one row per map task.
+    """
+    return raw.groupBy(*KEY).agg(F.min("raw_id").alias("raw_id")).select("raw_id")
+
+
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """The lowest ``raw_id`` row of every (plant, ts), all columns unchanged.
 
-    Expressed as an aggregation with ``min_by`` per column, so the map side
-    keeps one row per key before the shuffle: a timestamp repeated in a
-    third of all rows still reaches the reducer as one row per map task.
+    Rows are then selected by a semi-join on ``raw_id``, a unique and evenly
+    spread key, so no task receives a whole hot timestamp.
     """
-    others = [c for c in raw.columns if c not in KEY]
-    kept = raw.groupBy(*KEY).agg(*[
-        (F.min("raw_id") if c == "raw_id" else F.min_by(c, "raw_id")).alias(c) for c in others
-    ])
-    return kept.select(*raw.columns)
+    return raw.join(first_ids(raw), "raw_id", "left_semi").select(*raw.columns)
 
 
-def later_arrivals(raw: DataFrame, kept: DataFrame) -> DataFrame:
+def later_arrivals(raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Rows that lost deduplication: every row whose raw_id is not kept."""
-    return raw.join(kept.select("raw_id"), "raw_id", "left_anti").select(*raw.columns)
+    ids = first_ids(raw) if kept is None else kept.select("raw_id")
+    return raw.join(ids, "raw_id", "left_anti").select(*raw.columns)
 
 
 def duplicate_archive(raw: DataFrame, kept: DataFrame, as_of: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Join strategies for small dimensions and time intervals.
 
-Dimensions (plant profiles, layouts, exclusion intervals) are joined
-without a broadcast hint.  Adaptive query execution measures the
-dimension's real size once its stage has run and broadcasts it only below
-``spark.sql.adaptive.autoBroadcastJoinThreshold``; a larger dimension gets
-a sort-merge join in which skewed partitions (a hot plant) are split.
-``join_dimension`` can instead salt the join explicitly, spreading a key
-that holds a third of all facts over ``salt_buckets`` tasks.
+A dimension (plant profiles, layouts, per-file offsets) is broadcast only
+after its row count is checked against ``max_rows``; beyond that the join
+is left to adaptive execution, which measures the real sizes, picks a
+sort-merge join and splits skewed partitions (a hot plant).  The join can
+also be salted explicitly, spreading a key that holds a third of all facts
+over ``salt_buckets`` tasks.
 """
 
 from __future__ import annotations
@@ -14,20 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows a dimension may have and still be broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
 # Copies of each dimension row when the fact side is salted.
 SALT_BUCKETS = 64
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
-                   salt_buckets: int | None = None, salt_source: str | None = None) -> DataFrame:
+                   max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int | None = None,
+                   salt_source: str | None = None, rows: int | None = None) -> DataFrame:
     """Equi-join a large fact table to a small dimension on ``keys``.
 
-    By default the strategy is left to adaptive execution (a broadcast when
-    the measured dimension is small, a skew-splitting sort-merge join
-    otherwise).  With ``salt_buckets`` each dimension row is replicated that
-    many times and every fact row picks one copy by hashing ``salt_source``
-    (or all of its columns), which bounds the work per task for any key.
+    The dimension is broadcast when it has at most ``max_rows`` rows (one
+    small counting job proves it).  Otherwise, with ``salt_buckets``, each
+    dimension row is replicated that many times and every fact row picks one
+    copy by hashing ``salt_source`` (or all its columns); without it the
+    join is left to adaptive execution and its skew handling.
     """
+    if (dim.count() if rows is None else rows) <= max_rows:
+        return fact.join(F.broadcast(dim), keys, how)
     if not salt_buckets:
         return fact.join(dim, keys, how)
     source = [F.col(salt_source)] if salt_source else [F.col(c) for c in fact.columns]

@@ -91,7 +91,7 @@ class Fleet:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return val.plant_profiles(self.rules, self.bindings, self.ghi, self.waivers, self.sensors)
+        return small(val.plant_profiles(self.rules, self.bindings, self.ghi, self.waivers, self.sensors))
 
     @cached_property
     def evaluated(self) -> DataFrame:
@@ -155,7 +155,9 @@ class Intake:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return landing.parsed_rows(self.text_rows)
+        """Parsed lines of this load's files, kept once: the format choice, the
+        verdicts and the appended rows all read them."""
+        return landing.parsed_rows(self.text_rows).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def verdicts(self) -> DataFrame:

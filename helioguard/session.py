@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-# Largest dimension, measured at run time, that adaptive execution broadcasts.
-BROADCAST_LIMIT = "64MB"
+# Largest dimension that is broadcast, judged from plan statistics and, under
+# adaptive execution, from the measured size (Spark's own default).
+BROADCAST_LIMIT = "10MB"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "helioguard",
@@ -26,6 +27,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", BROADCAST_LIMIT)
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
