@@ -1,11 +1,13 @@
 """Join strategies for small dimensions and time intervals.
 
-A dimension (plant profiles, layouts, per-file offsets) is broadcast only
-after its row count is checked against ``max_rows``; beyond that the join
-is left to adaptive execution, which measures the real sizes, picks a
-sort-merge join and splits skewed partitions (a hot plant).  The join can
-also be salted explicitly, spreading a key that holds a third of all facts
-over ``salt_buckets`` tasks.
+A dimension whose row count is known (plant profiles, counted together
+with their other statistics) is broadcast only when that count is at most
+``max_rows``.  Other dimensions (per-file formats and offsets, layouts)
+are joined without a hint: adaptive execution measures their real size at
+run time, broadcasts them only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``
+and otherwise runs a sort-merge join that splits skewed partitions.  A join
+can also be salted explicitly, spreading a key that holds a third of all
+facts over ``salt_buckets`` tasks.
 """
 
 from __future__ import annotations
@@ -20,17 +22,17 @@ SALT_BUCKETS = 64
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int | None = None,
-                   salt_source: str | None = None, rows: int | None = None) -> DataFrame:
+                   rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS,
+                   salt_buckets: int | None = None, salt_source: str | None = None) -> DataFrame:
     """Equi-join a large fact table to a small dimension on ``keys``.
 
-    The dimension is broadcast when it has at most ``max_rows`` rows (one
-    small counting job proves it).  Otherwise, with ``salt_buckets``, each
-    dimension row is replicated that many times and every fact row picks one
-    copy by hashing ``salt_source`` (or all its columns); without it the
-    join is left to adaptive execution and its skew handling.
+    With a known ``rows`` count at most ``max_rows`` the dimension is
+    broadcast.  Otherwise, with ``salt_buckets``, each dimension row is
+    replicated that many times and every fact row picks one copy by hashing
+    ``salt_source`` (or all its columns); without it the strategy is left
+    to adaptive execution.
     """
-    if (dim.count() if rows is None else rows) <= max_rows:
+    if rows is not None and rows <= max_rows:
         return fact.join(F.broadcast(dim), keys, how)
     if not salt_buckets:
         return fact.join(dim, keys, how)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helioguard.functions.text import sensor_key_of
-from helioguard.operators.joins import BROADCAST_MAX_ROWS, SALT_BUCKETS, join_dimension
+from helioguard.operators.joins import SALT_BUCKETS, join_dimension
 from helioguard.operators.rules import active_rules
 
 # Mean irradiance above this (W/m²) means the plant is producing.
@@ -207,11 +207,8 @@ def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
     sensors = sensor_columns(kept)
     rows, slots = profile_stats(profiles, sensors)
     profiles = profiles.select("*", *slot_columns(sensors, slots))
-    if rows <= BROADCAST_MAX_ROWS:
-        joined = kept.join(F.broadcast(profiles), "plant_id")
-    else:
-        joined = join_dimension(kept, profiles, ["plant_id"], "inner", salt_buckets=SALT_BUCKETS,
-                                salt_source="raw_id", rows=rows)
+    joined = join_dimension(kept, profiles, ["plant_id"], "inner", rows=rows, salt_buckets=SALT_BUCKETS,
+                            salt_source="raw_id")
     ghi_count, severity = severity_expr(sensors)
     flagged = joined.select(*kept.columns, *[F.col(f"_rules_{i}") for i in range(len(sensors))],
                             *[F.col(f"_waive_{i}") for i in range(len(sensors))],

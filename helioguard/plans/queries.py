@@ -439,7 +439,7 @@ def validation_run_of(f: Fleet, min_rows: int = 0, loaded: DataFrame | None = No
         _zero("rows_error").alias("rows_error"), _zero("error_violations").alias("error_violations"),
         _zero("alarm_violations").alias("alarm_violations"), F.coalesce(cad, F.lit("N/A")).alias("cadence"),
         F.coalesce(excl, F.lit(0)).cast("long").alias("excluded_samples"))
-    return summary, intake, after, new_runs
+    return summary, intake, after, statuses
 
 
 def validation_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -1,0 +1,102 @@
+"""The daily run with its writes: a Parquet store per fleet.
+
+Tables are written by partition with dynamic overwrite, so repeating a run
+for the same ``as_of`` replaces exactly what the run wrote before and
+never duplicates a row.  The store is never read by the plan that writes
+it; inputs come from the tables folder.  The file ledger is written last,
+after the rows it vouches for.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from helioguard import DEFAULT_AS_OF
+from helioguard.functions.timeparse import yyyymmdd
+from helioguard.operators import dedup, history as hist, rules as rl, validation as val
+from helioguard.plans import queries as q
+from helioguard.plans.fleet import Fleet
+
+
+def _write(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+    writer.parquet(path)
+
+
+def export_text(df: DataFrame) -> DataFrame:
+    """Report values as text: zone-free times and decimal commas."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif isinstance(f.dataType, (T.DecimalType, T.DoubleType, T.FloatType)):
+            c = F.translate(c.cast("string"), ".", ",")
+        elif isinstance(f.dataType, T.ArrayType):
+            c = F.array_join(c, ", ")
+        elif not isinstance(f.dataType, T.StringType):
+            c = c.cast("string")
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def write_reports(spark: SparkSession, f: Fleet, exporting: DataFrame, store: str) -> None:
+    """One dated ``;``-separated file set per exporting plant and non-empty report."""
+    day = f.as_of[:10].replace("-", "")
+    for name, table in q.report_tables(f).items():
+        rows = table.join(exporting, "plant_id", "left_semi")
+        (export_text(rows).coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";")
+         .partitionBy("plant_id").csv(f"{store}/reports/reporte_{name}_{day}"))
+
+
+def execute_daily_run(spark: SparkSession, tables_dir: str, store: str, as_of: str = DEFAULT_AS_OF,
+                      min_rows: int = 0) -> DataFrame:
+    """Run the day's validation for all plants and write every table it produces.
+
+    Returns the per-plant run summary.
+    """
+    f = Fleet(spark, tables_dir, as_of)
+    summary, intake, after, statuses = q.validation_run_of(f, min_rows)
+    # Per-plant results feed several writes; saving them keeps later plans small.
+    summary = summary.checkpoint(eager=True)
+    statuses = statuses.checkpoint(eager=True)
+    t = F.lit(as_of).cast("timestamp_ntz")
+    raw = after.readings
+    kept = after.kept
+    archived = dedup.duplicate_archive(raw, kept, as_of)
+    dedup.check_balance(raw, kept, archived)
+
+    evaluated = after.evaluated.checkpoint(eager=True)
+    validation = val.rule_validation(evaluated)
+    status = val.raw_status_update(validation, as_of)
+
+    _write(rl.rejected_rule_entries(f.tables.rule_entries), f"{store}/rejected_rules")
+    _write(after.rules, f"{store}/rules")
+    _write(after.exclusions, f"{store}/exclusions")
+    stored_raw = kept.join(status, "raw_id", "left").select(
+        *kept.columns, F.coalesce("status", F.lit("pending")).alias("status"), "processed_at")
+    _write(stored_raw, f"{store}/raw", ["batch_id"])
+    _write(archived.withColumn("batch_id", F.col("batch_id")), f"{store}/duplicates", ["batch_id"])
+    _write(val.validated_rows(evaluated, as_of).withColumn("batch_id", yyyymmdd(t)), f"{store}/validated", ["batch_id"])
+    _write(val.violation_log(evaluated, as_of).withColumn("batch_id", yyyymmdd(t)), f"{store}/violations", ["batch_id"])
+    _write(intake.verdicts.where(F.col("kind").isNotNull()).select("plant_id", "base_name", "kind")
+           .withColumn("batch_id", yyyymmdd(t)), f"{store}/file_verdicts", ["batch_id"])
+    _write(intake.inventory_after, f"{store}/inventory")
+
+    snapshot = statuses.join(summary.select("plant_id", "error_violations", "alarm_violations", "cadence",
+                                            "excluded_samples"), "plant_id")
+    history = snapshot.select(
+        "plant_id", "run_number", "status", "files_count", "last_active",
+        F.col("error_violations").alias("error_count"), F.col("alarm_violations").alias("alarm_count"),
+        "cadence", F.col("excluded_samples").cast("double").alias("exclusions_min"),
+        hist.observation().alias("observation"), "batch_id")
+    _write(history, f"{store}/run_history", ["batch_id"])
+
+    exporting = summary.where(F.col("run_status") != hist.INACTIVE).select("plant_id")
+    write_reports(spark, f, exporting, store)
+    _write(intake.ledger_after, f"{store}/file_ledger")
+    return summary

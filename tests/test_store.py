@@ -1,0 +1,27 @@
+"""The daily run with its writes: idempotent, balanced and equal to the pure summary."""
+
+import os
+import tempfile
+
+from helioguard.plans import queries
+from helioguard.plans.store import execute_daily_run
+
+
+def _count(spark, path):
+    return spark.read.parquet(path).count()
+
+
+def test_daily_run_writes_are_idempotent(spark, sf0001):
+    store = os.path.join(tempfile.mkdtemp(prefix="helioguard-store-"), "store")
+    first = sorted(map(tuple, execute_daily_run(spark, sf0001, store).collect()))
+    sizes = {t: _count(spark, f"{store}/{t}") for t in ("raw", "duplicates", "validated", "violations",
+                                                         "run_history", "file_ledger", "inventory")}
+    second = sorted(map(tuple, execute_daily_run(spark, sf0001, store).collect()))
+    assert first == second
+    assert sizes == {t: _count(spark, f"{store}/{t}") for t in sizes}
+    pure = sorted(map(tuple, queries.validation_run(spark, sf0001).collect()))
+    assert first == pure
+    raw_rows = spark.read.parquet(f"{sf0001}/readings.parquet").count()
+    loaded = sum(r.rows_loaded for r in queries.validation_run(spark, sf0001).collect())
+    assert sizes["raw"] + sizes["duplicates"] == raw_rows + loaded
+    assert sizes["run_history"] == spark.read.parquet(f"{sf0001}/plants.parquet").count()
