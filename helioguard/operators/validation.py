@@ -120,83 +120,17 @@ def severity_expr(sensors: list[str]) -> tuple[Column, Column]:
     return F.expr(f"CAST(({count}) AS INT)"), F.expr(severity)
 
 
-def profile_stats(profiles: DataFrame, sensors: list[str]) -> tuple[int, list[int]]:
-    """(row count, largest number of rules any plant binds to each store column).
-
-    One small job over the profile table: the count proves the broadcast
-    bound and the maxima fix the rule slots of the evaluation.
-    """
-    row = profiles.select(F.count("*").alias("n"), *[
-        F.coalesce(F.max(F.size(f"_rules_{i}")), F.lit(0)).alias(str(i)) for i in range(len(sensors))]).first()
-    return int(row["n"]), [int(row[str(i)]) for i in range(len(sensors))]
-
-
-_EMPTY_FAILURES = (
-    "filter(array(named_struct('column_pattern', CAST(NULL AS STRING), 'rule_type', CAST(NULL AS STRING), "
-    "'rule_id', CAST(NULL AS INT), 'sensor', CAST(NULL AS STRING), 'value', CAST(NULL AS DECIMAL(26,13)), "
-    "'waived', CAST(NULL AS BOOLEAN))), x -> false)"
-)
-
-
-def slot_columns(sensors: list[str], slots: list[int]) -> list[Column]:
-    """Profile columns: the type, bounds and allowed values of every rule slot,
-    laid out flat so each check reads plain columns of the joined row."""
-    cols = []
-    for i in range(len(sensors)):
-        for j in range(slots[i]):
-            r = F.get(F.col(f"_rules_{i}"), j)
-            cols += [r["rule_type"].alias(f"_t_{i}_{j}"), r["min_value"].alias(f"_lo_{i}_{j}"),
-                     r["max_value"].alias(f"_hi_{i}_{j}"), r["allowed_values"].alias(f"_al_{i}_{j}")]
-    return cols
-
-
-def flag_columns(sensors: list[str], slots: list[int]) -> list[Column]:
-    """First projection: one failure flag per (sensor, rule slot)."""
-    cols = []
+def failures_expr(sensors: list[str]) -> Column:
+    """Array of failures of a profiled sample, each with its waiver flag."""
+    parts = []
     for i, c in enumerate(sensors):
         v = _q(c)
-        for j in range(slots[i]):
-            t, lo, hi, al = (f"_{k}_{i}_{j}" for k in ("t", "lo", "hi", "al"))
-            check = (
-                f"CASE WHEN {t} = 'range' THEN ({v} IS NOT NULL AND "
-                f"(({lo} IS NOT NULL AND {v} < {lo}) OR ({hi} IS NOT NULL AND {v} > {hi}))) "
-                f"WHEN {t} = 'not_null' THEN {v} IS NULL "
-                f"WHEN {t} = 'enum' THEN ({v} IS NOT NULL AND ({al} IS NULL OR size({al}) = 0 "
-                f"OR NOT coalesce(array_contains({al}, {v}), false))) ELSE false END")
-            cols.append(F.expr(f"coalesce({check}, false)").alias(f"_f_{i}_{j}"))
-    return cols
-
-
-def waiver_columns(sensors: list[str], slots: list[int]) -> list[Column]:
-    cols = []
-    for i in range(len(sensors)):
-        if slots[i]:
-            failed = " OR ".join(f"_f_{i}_{j}" for j in range(slots[i]))
-            cols.append(F.expr(f"CASE WHEN {failed} THEN exists(_waive_{i}, s -> s.start <= ts AND ts <= s.end) "
-                               f"ELSE false END").alias(f"_w_{i}"))
-    return cols
-
-
-def evaluation_columns(sensors: list[str], slots: list[int]) -> list[Column]:
-    """Second projection: failure counts and the failure array, from the flags."""
-    fails, waived, items = [], [], []
-    for i, c in enumerate(sensors):
-        for j in range(slots[i]):
-            f, r = f"_f_{i}_{j}", f"get(_rules_{i}, {j})"
-            fails.append(f"CASE WHEN {f} THEN 1 ELSE 0 END")
-            waived.append(f"CASE WHEN {f} AND _w_{i} THEN 1 ELSE 0 END")
-            items.append(
-                f"CASE WHEN {f} THEN named_struct('column_pattern', {r}.column_pattern, "
-                f"'rule_type', {r}.rule_type, 'rule_id', {r}.rule_id, 'sensor', {_lit(c)}, "
-                f"'value', {_q(c)}, 'waived', _w_{i}) END")
-    n_fail = " + ".join(fails) or "0"
-    n_waived = " + ".join(waived) or "0"
-    array = f"filter(array({', '.join(items)}), x -> x IS NOT NULL)" if items else _EMPTY_FAILURES
-    return [
-        F.expr(f"CAST(({n_fail}) AS INT)").alias("_n_fail"),
-        F.expr(f"CAST(({n_waived}) AS INT)").alias("_n_waived"),
-        F.expr(f"CASE WHEN ({n_fail}) > 0 THEN {array} ELSE {_EMPTY_FAILURES} END").alias("failures"),
-    ]
+        waived = f"exists(_waive_{i}, s -> s.start <= ts AND ts <= s.end)"
+        parts.append(
+            f"transform(filter(_rules_{i}, r -> {rule_fails_sql('r', v)}), r -> named_struct("
+            f"'column_pattern', r.column_pattern, 'rule_type', r.rule_type, 'rule_id', r.rule_id, "
+            f"'sensor', {_lit(c)}, 'value', {v}, 'waived', {waived}))")
+    return F.expr("concat(" + ", ".join(parts) + ")")
 
 
 def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -205,30 +139,29 @@ def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
     Samples of plants without an active rule are left out (they stay pending).
     """
     sensors = sensor_columns(kept)
-    rows, slots = profile_stats(profiles, sensors)
-    profiles = profiles.select("*", *slot_columns(sensors, slots))
-    joined = join_dimension(kept, profiles, ["plant_id"], "inner", rows=rows, salt_buckets=SALT_BUCKETS,
+    joined = join_dimension(kept, profiles, ["plant_id"], "inner", rows=profiles.count(), salt_buckets=SALT_BUCKETS,
                             salt_source="raw_id")
     ghi_count, severity = severity_expr(sensors)
-    flagged = joined.select(*kept.columns, *[F.col(f"_rules_{i}") for i in range(len(sensors))],
-                            *[F.col(f"_waive_{i}") for i in range(len(sensors))],
-                            ghi_count.alias("ghi_count"), severity.alias("severity"), *flag_columns(sensors, slots))
-    flagged = flagged.select("*", *waiver_columns(sensors, slots))
-    return flagged.select(*kept.columns, "ghi_count", "severity", *evaluation_columns(sensors, slots))
+    failures = failures_expr(sensors)
+    out = joined.select(*kept.columns, ghi_count.alias("ghi_count"), severity.alias("severity"),
+                        failures.alias("failures"))
+    return out
 
 
 def status_expr() -> Column:
     """error if any failure is unwaived, else waived if any failure, else success."""
-    n, w = F.col("_n_fail"), F.col("_n_waived")
-    return F.when(n - w > 0, F.lit("error")).when(n > 0, F.lit("waived")).otherwise(F.lit("success"))
+    n = F.size("failures")
+    waived = F.size(F.filter("failures", lambda f: f["waived"]))
+    return F.when(n - waived > 0, F.lit("error")).when(n > 0, F.lit("waived")).otherwise(F.lit("success"))
 
 
 def rule_validation(evaluated: DataFrame) -> DataFrame:
     """Per sample: status, severity and failure counts."""
-    n, w = F.col("_n_fail"), F.col("_n_waived")
+    n = F.size("failures")
+    waived = F.size(F.filter("failures", lambda f: f["waived"]))
     return evaluated.select("raw_id", "plant_id", "ts", status_expr().alias("status"), "severity",
-                            n.cast("int").alias("failures"), w.cast("int").alias("waived_failures"),
-                            (n - w).cast("int").alias("unwaived_failures"))
+                            n.cast("int").alias("failures"), waived.cast("int").alias("waived_failures"),
+                            (n - waived).cast("int").alias("unwaived_failures"))
 
 
 def exploded_failures(evaluated: DataFrame) -> DataFrame:
