@@ -22,7 +22,7 @@ from helioguard.llm.lexicon import Lexicon, write_lexicon
 
 # Most frequent words of the corpus that the lexicon holds, and strings a worker remembers.
 LEXICON_WORDS = 100_000
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 # Rank of pairs that are never joined.
 NEVER = 1 << 30
@@ -207,11 +207,14 @@ def bpe_column(docs: DataFrame, tokenizer_file: str, limit: int = LEXICON_WORDS)
     @F.arrow_udf("ids binary, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _encoder(name, shared)
-        for texts in batches:
-            ids = [bpe.encode(t.as_py() or "") for t in texts]
-            yield pa.StructArray.from_arrays(
+        def encoded(texts: pa.Array) -> pa.Array:
+            ids = [bpe.encode(t or "") for t in texts.to_pylist()]
+            return pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"])
 
+        for texts in batches:  # in small parts, since tokens take several times the room of their text
+            yield pa.concat_arrays([encoded(texts[at:at + 200]) for at in range(0, max(len(texts), 1), 200)])
+
     return encode(F.col("text"))
 
 
