@@ -142,7 +142,9 @@ def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = join_dimension(kept, profiles, ["plant_id"], "inner", rows=profiles.count(), salt_buckets=SALT_BUCKETS,
                             salt_source="raw_id")
     ghi_count, severity = severity_expr(sensors)
-    failures = failures_expr(sensors)
+    # Spark copies a plain expression into every filter on it and would test all rules
+    # several times per sample; one that depends on the partition stays where it is.
+    failures = F.when(F.spark_partition_id() >= 0, failures_expr(sensors))
     out = joined.select(*kept.columns, ghi_count.alias("ghi_count"), severity.alias("severity"),
                         failures.alias("failures"))
     return out

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +16,21 @@ from helioguard import DEFAULT_AS_OF
 from helioguard.operators import catalog as cat
 from helioguard.operators import inventory as inv
 from helioguard.operators import dedup, exclusions as exc, rules as rl, validation as val
+from helioguard.session import work_folder
 from helioguard.sources import landing
 from helioguard.sources.tables import Tables
 
 
-def small(df: DataFrame) -> DataFrame:
-    """Keep a small configuration-derived table in memory.
+def saved(df: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the shared work folder for this job.
 
     Layouts, rules and exclusions are a few rows per plant, but their plans
-    hold several shuffles; persisting them lets every branch of a job (and
-    later jobs with the same plan) reuse one evaluation.
+    hold several shuffles that every branch of a job would repeat.  Spark's
+    cache is no place for them: it finds tables by path and would serve old
+    rows to later jobs after a file was replaced.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    work_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class Fleet:
@@ -57,19 +59,19 @@ class Fleet:
     # -- layout and rules ----------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        return small(cat.sensor_catalog(self.tables.plant_sensors))
+        return saved(cat.sensor_catalog(self.tables.plant_sensors))
 
     @cached_property
     def ghi(self) -> DataFrame:
-        return small(cat.ghi_sensors(self.plants, self.catalog))
+        return saved(cat.ghi_sensors(self.plants, self.catalog))
 
     @cached_property
     def rules(self) -> DataFrame:
-        return small(rl.rule_sync(self.tables.rule_entries))
+        return saved(rl.rule_sync(self.tables.rule_entries))
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return small(rl.rule_bindings(self.rules, self.catalog))
+        return saved(rl.rule_bindings(self.rules, self.catalog))
 
     # -- exclusions ------------------------------------------------------
     @cached_property
@@ -78,11 +80,11 @@ class Fleet:
 
     @cached_property
     def exclusions(self) -> DataFrame:
-        return small(exc.exclusion_sync(self.parsed_forms))
+        return saved(exc.exclusion_sync(self.parsed_forms))
 
     @cached_property
     def waivers(self) -> DataFrame:
-        return small(exc.merged_waiver_intervals(self.exclusions))
+        return saved(exc.merged_waiver_intervals(self.exclusions))
 
     # -- deduplication and validation -----------------------------------
     @cached_property
@@ -91,7 +93,7 @@ class Fleet:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return small(val.plant_profiles(self.rules, self.bindings, self.ghi, self.waivers, self.sensors))
+        return saved(val.plant_profiles(self.rules, self.bindings, self.ghi, self.waivers, self.sensors))
 
     @cached_property
     def evaluated(self) -> DataFrame:
@@ -157,7 +159,7 @@ class Intake:
     def parsed(self) -> DataFrame:
         """Parsed lines of this load's files, kept once: the format choice, the
         verdicts and the appended rows all read them."""
-        return landing.parsed_rows(self.text_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return saved(landing.parsed_rows(self.text_rows))
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -55,7 +55,9 @@ def first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_cleanup(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     f = Fleet(spark, tables_dir, as_of)
-    return dedup.duplicate_archive(f.readings, f.kept, as_of)
+    archived = dedup.duplicate_archive(f.readings, f.kept, as_of)
+    dedup.check_balance(f.readings, f.kept, archived)
+    return archived
 
 
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

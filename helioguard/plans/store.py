@@ -18,6 +18,7 @@ from helioguard.functions.timeparse import yyyymmdd
 from helioguard.operators import dedup, history as hist, rules as rl, validation as val
 from helioguard.plans import queries as q
 from helioguard.plans.fleet import Fleet
+from helioguard.session import work_folder
 
 
 def _write(df: DataFrame, path: str, partitions: list[str] | None = None) -> None:
@@ -33,7 +34,7 @@ def export_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
         elif isinstance(f.dataType, (T.DecimalType, T.DoubleType, T.FloatType)):
             c = F.translate(c.cast("string"), ".", ",")
         elif isinstance(f.dataType, T.ArrayType):
@@ -49,7 +50,7 @@ def write_reports(spark: SparkSession, f: Fleet, exporting: DataFrame, store: st
     day = f.as_of[:10].replace("-", "")
     for name, table in q.report_tables(f).items():
         rows = table.join(exporting, "plant_id", "left_semi")
-        (export_text(rows).coalesce(1).write.mode("overwrite").option("header", True).option("sep", ";")
+        (export_text(rows).repartition("plant_id").write.mode("overwrite").option("header", True).option("sep", ";")
          .partitionBy("plant_id").csv(f"{store}/reports/reporte_{name}_{day}"))
 
 
@@ -59,6 +60,7 @@ def execute_daily_run(spark: SparkSession, tables_dir: str, store: str, as_of: s
 
     Returns the per-plant run summary.
     """
+    work_folder(spark)
     f = Fleet(spark, tables_dir, as_of)
     summary, intake, after, statuses = q.validation_run_of(f, min_rows)
     # Per-plant results feed several writes; saving them keeps later plans small.
@@ -97,6 +99,6 @@ def execute_daily_run(spark: SparkSession, tables_dir: str, store: str, as_of: s
     _write(history, f"{store}/run_history", ["batch_id"])
 
     exporting = summary.where(F.col("run_status") != hist.INACTIVE).select("plant_id")
-    write_reports(spark, f, exporting, store)
+    write_reports(spark, after, exporting, store)
     _write(intake.ledger_after, f"{store}/file_ledger")
     return summary
