@@ -18,6 +18,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
+from helioguard.llm.common import staged
 from helioguard.llm.lexicon import Lexicon, write_lexicon
 
 # Most frequent words of the corpus that the lexicon holds, and strings a worker remembers.
@@ -148,7 +149,7 @@ class WordBpe:
 
 
 def frequent_words(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of all documents, ties in alphabetical order."""
+    """The most frequent words of all documents: all above some count, ``limit`` at most."""
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +176,15 @@ def frequent_words(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> li
                     yield emptied()
         yield emptied()
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counted = staged(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word")
+                     .agg(F.sum("n").alias("n")), "words").withColumn("level", F.floor(F.log2("n") * 8))
+    # A thousand levels of frequency at most, however large the corpus; whole levels are taken.
+    free, least = limit, None
+    for level, words in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        if (free := free - words) < 0:
+            break
+        least = level
+    return [r.word for r in counted.where(F.col("level") >= least).select("word").collect()] if least is not None else []
 
 
 def ship_lexicon(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> str:
