@@ -133,13 +133,14 @@ def failures_expr(sensors: list[str]) -> Column:
     return F.expr("concat(" + ", ".join(parts) + ")")
 
 
-def evaluate_samples(kept: DataFrame, profiles: DataFrame) -> DataFrame:
+def evaluate_samples(kept: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """Kept samples of plants with active rules, with severity and failures.
 
-    Samples of plants without an active rule are left out (they stay pending).
+    Samples of plants without an active rule are left out (they stay pending), or
+    have null failures if ``how`` is ``left``.
     """
     sensors = sensor_columns(kept)
-    joined = join_dimension(kept, profiles, ["plant_id"], "inner", rows=profiles.count(), salt_buckets=SALT_BUCKETS,
+    joined = join_dimension(kept, profiles, ["plant_id"], how, rows=profiles.count(), salt_buckets=SALT_BUCKETS,
                             salt_source="raw_id")
     ghi_count, severity = severity_expr(sensors)
     # Spark copies a plain expression into every filter on it and would test all rules

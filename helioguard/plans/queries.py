@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from helioguard import DEFAULT_AS_OF
 from helioguard.functions.timeparse import yyyymmdd
-from helioguard.operators import catalog as cat
+from helioguard.operators import analysis as ana, catalog as cat
 from helioguard.operators import dedup, exclusions as exc, history as hist, inventory as inv
 from helioguard.operators import metrics as met, quality as qual, reports as rep, rules as rl, validation as val
-from helioguard.plans.fleet import Fleet, Intake
+from helioguard.plans.fleet import Fleet, Intake, saved
 from helioguard.sources import landing
 
 DEFAULT_BATCH = 20240331
@@ -326,6 +326,42 @@ def fleet_daily_summary(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     return qual.fleet_daily_summary(plant_day_quality(spark, tables_dir, as_of))
 
 
+# -- analyses ----------------------------------------------------------------------
+def violation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each fault of a sensor began and ended, and how far its readings went."""
+    f = Fleet(spark, tables_dir)
+    return ana.violation_episodes(val.evaluate_samples(ana.numbered_samples(f.kept), f.profiles))
+
+
+def capacity_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its peak power each plant produced per day."""
+    f = Fleet(spark, tables_dir)
+    return ana.capacity_factor(f.validated, ana.peak_power_history(f.tables.plant_params, f.exclusions))
+
+
+def file_trace(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What became of the rows of every delivered file."""
+    f = Fleet(spark, tables_dir, as_of)
+    purged = exc.purge_log(exc.purge_actions(f.validated, f.exclusions), as_of)
+    return ana.file_trace(f.readings, f.kept, f.evaluated, purged, f.tables.file_ledger)
+
+
+def layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files whose columns changed name or order against the plant's layout."""
+    f = Fleet(spark, tables_dir)
+    first = f.tables.landing_files.withColumn("delivery_id", F.lit(0).cast("long"))
+    deliveries = first.unionByName(f.tables.read("later_files").select(*first.columns))
+    return ana.layout_drift(deliveries, landing.layout_widths(f.tables.plant_sensors), f.catalog)
+
+
+def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each plant's latest rule upload changes for its stored samples."""
+    f = Fleet(spark, tables_dir)
+    old_rules = rl.rule_sync(ana.before_last_upload(f.tables.rule_entries))
+    before = saved(val.plant_profiles(old_rules, rl.rule_bindings(old_rules, f.catalog), f.ghi, f.waivers, f.sensors))
+    return ana.rule_change_impact(f.kept, before, f.profiles)
+
+
 # -- landing files -----------------------------------------------------------------
 def new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Intake(Fleet(spark, tables_dir)).new

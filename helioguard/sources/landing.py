@@ -10,6 +10,8 @@ from one row, those aggregations combine almost entirely map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +49,18 @@ def layout_widths(plant_sensors: DataFrame) -> DataFrame:
 
 
 def csv_dialects(landing: DataFrame, new: DataFrame, widths: DataFrame) -> DataFrame:
-    """Encoding, separator, layout width and header field count of each new file.
+    """Encoding, separator, layout width and header field count of each new file."""
+    return sniff_dialects(landing.join(new.where("is_new").select("path", "base_name"), "path"), widths)
+
+
+def sniff_dialects(files: DataFrame, widths: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Sniff how each file is written; the columns in ``keep`` are passed on.
 
     UTF-8 when the whole content is valid UTF-8 (a byte-order mark allowed),
     else ISO-8859-1.  The separator is ``,`` when the header holds strictly
     more commas than semicolons, else ``;``, unless only the other one gives
     the layout's width.
     """
-    files = landing.join(new.where("is_new").select("path", "base_name"), "path")
     files = join_dimension(files, widths, ["plant_id"], "left")
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     text = F.when(valid, F.decode("content", "UTF-8")).otherwise(F.decode("content", "ISO-8859-1"))
@@ -69,7 +75,7 @@ def csv_dialects(landing: DataFrame, new: DataFrame, widths: DataFrame) -> DataF
         .otherwise(first)
     unreadable = (F.length("content") == 0) | F.col("content").cast("string").contains("\u0000")
     return files.select(
-        "path", "plant_id", "base_name", "modification_time",
+        *keep, "path", "plant_id", "base_name", "modification_time",
         F.when(valid, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
         sep.alias("separator"),
         width.cast("int").alias("width"),
