@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from helioguard.llm.common import broadcast_if_small
+
 # Turns rendered into one row; longer dialogues continue in further segments.
 SEGMENT_TURNS = 256
 
+# A segment with more rows than this many times its turns is divided into parts.
+CROWD = 4
+
 # Role whose messages instruct all speakers: it never becomes the assistant.
 SYSTEM = "system"
 
@@ -30,19 +35,37 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     * Messages are ordered by turn, then speaker, then text; exact repeats appear once.
     * A null role speaks as ``unknown``; null texts are empty messages.
     * A message without turn number has no place: it forms a segment of its own, with a
-      null ``segment``.
+      null ``segment`` and a hash of it as ``part``.
+    * A segment with far more rows than turns, as when many messages share a turn number, is
+      divided by a hash of the message; ``part`` numbers the pieces and is null elsewhere.
     * Dialogues of system messages alone have no participant and give no rows.
+
+    Texts are shuffled once.  Most dialogues fit one segment, which names all participants;
+    only those of several segments look them up.
     """
     messages = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), _plain(F.coalesce("role", F.lit("unknown"))).alias("name"),
-        _plain(F.col("text")).alias("body")).distinct()
-    speakers = messages.where(F.col("name") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("name").alias("speaker")).distinct()
+        F.floor(F.col("turn") / segment_turns).alias("segment"), _plain(F.col("text")).alias("body"))
+    sizes = messages.groupBy("conv_id", "segment").agg(F.count("*").alias("size"))
+    limit = CROWD * segment_turns
+    crowded = (sizes.where(F.col("segment").isNotNull() & (F.col("size") > limit))
+               .select(F.col("conv_id").alias("in"), F.col("segment").alias("at"), F.ceil(F.col("size") / limit).alias("parts")))
+    divided = (sizes.groupBy("conv_id")
+               .agg(((F.count("*") > 1) | (F.max("size") > limit) | F.bool_or(F.col("segment").isNull())).alias("divided"))
+               .where("divided").select(F.col("conv_id").alias("of")))
+    speakers = (messages.where(F.col("name") != SYSTEM).select("conv_id", "name").distinct()
+                .join(divided, F.col("conv_id").eqNullSafe(F.col("of"))).select("of", F.col("name").alias("speaker")))
+
+    message_hash = F.xxhash64("turn", "name", "body")
     segments = (messages
-                .withColumn("segment", F.floor(F.col("turn") / segment_turns))
-                .withColumn("loose", F.when(F.col("turn").isNull(), F.xxhash64("name", "body")))
-                .groupBy("conv_id", "segment", "loose")
-                .agg(F.array_sort(F.collect_list(F.struct("turn", "name", "body"))).alias("messages")))
-    views = segments.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+                .join(broadcast_if_small(crowded), F.col("conv_id").eqNullSafe(F.col("in")) & (F.col("segment") == F.col("at")), "left")
+                .withColumn("part", F.when(F.col("segment").isNull(), message_hash)
+                            .when(F.col("parts").isNotNull(), F.pmod(message_hash, F.col("parts"))))
+                .groupBy("conv_id", "segment", "part")
+                .agg(F.array_sort(F.collect_set(F.struct("turn", "name", "body"))).alias("messages")))
+    present = F.array_distinct(F.transform(F.filter("messages", lambda m: m["name"] != SYSTEM), lambda m: m["name"]))
+    views = (segments.join(broadcast_if_small(speakers), F.col("conv_id").eqNullSafe(F.col("of")), "left")
+             .withColumn("speaker", F.explode(F.when(F.col("speaker").isNotNull(), F.array("speaker")).otherwise(present))))
 
     def head(m: Column) -> Column:
         return (F.when(m["name"] == F.col("speaker"), "<|assistant|>\n").when(m["name"] == SYSTEM, "<|system|>\n")
@@ -60,6 +83,6 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
                 (seen["at"] + F.length(p["head"]) + F.length(p["said"])).alias("stop")))))
             .otherwise(seen["spans"]).alias("spans")), lambda seen: seen["spans"])
     return (views.withColumn("parts", parts)
-            .select("conv_id", "speaker", "segment", F.size("messages").alias("n_messages"),
+            .select("conv_id", "speaker", "segment", "part", F.size("messages").alias("n_messages"),
                     F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["said"])), "").alias("text"),
                     spans.alias("trained")))

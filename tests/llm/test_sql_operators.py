@@ -99,3 +99,17 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert ben.text == ("<|system|>\nBe kind<|end|>\n<|user ana|>\nHi < |end|><|end|>\n<|assistant|>\nHello<|end|>\n"
                         "<|user unknown|>\n<|end|>\n")
     assert [ben.text[s.start:s.stop] for s in ben.trained] == ["Hello<|end|>\n"]
+
+
+def test_crowded_turns_are_divided_without_losing_messages(spark):
+    # Forty made-up messages under one turn number, each repeated, in a dialogue without id.
+    turns = [(None, 0, f"s{i % 2}", f"message {i}") for i in range(40)] * 2 + [(None, 9, "late", "end")]
+    found = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 4).collect()
+    assert {r.speaker for r in found} == {"s0", "s1", "late"}
+    for speaker in ("s0", "s1", "late"):
+        rows = [r for r in found if r.speaker == speaker]
+        assert sum(r.n_messages for r in rows) == 41 and max(r.n_messages for r in rows) < 40
+        own = [r.text[s.start:s.stop] for r in rows for s in r.trained]
+        assert sorted(own) == sorted({f"{text}<|end|>\n" for _, _, name, text in turns if name == speaker})
+    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat.rotate_perspectives(empty).count() == 0
