@@ -43,9 +43,15 @@ class RunStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._commits: list[tuple[int, str]] | None = None
 
     def commits(self) -> list[tuple[int, str]]:
         """Committed runs in order, with their folders: one per day of operation."""
+        if self._commits is None:
+            self._commits = self._read_commits()
+        return self._commits
+
+    def _read_commits(self) -> list[tuple[int, str]]:
         try:
             rows = self.spark.read.schema(COMMIT).parquet(f"{self.path}/commits").collect()
         except AnalysisException as error:
@@ -62,6 +68,7 @@ class RunStore:
     def commit(self, batch_id: int, folder: str) -> None:
         self.spark.createDataFrame([(batch_id, folder)], COMMIT).coalesce(1).write.mode("append").parquet(
             f"{self.path}/commits")
+        self._commits = None
 
     def validated(self) -> DataFrame:
         """Samples that passed or whose failures were all waived."""

@@ -7,6 +7,7 @@ log and the validated rows evaluates the rules once per plan.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,12 @@ def saved(df: DataFrame) -> DataFrame:
     Layouts, rules and exclusions are a few rows per plant, but their plans
     hold several shuffles that every branch of a job would repeat.  Spark's
     cache is no place for them: it finds tables by path and would serve old
-    rows to later jobs after a file was replaced.
+    rows to later jobs after a file was replaced.  A checkpoint would compute
+    the table twice, once to count it and once to write it.
     """
-    work_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{work_folder(df.sparkSession)}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class Fleet:
