@@ -66,8 +66,8 @@ class RunStore:
         return self.spark.read.parquet(*(f"{self.path}/{folder}/{table}" for folder in folders[-1 if last else 0:]))
 
     def commit(self, batch_id: int, folder: str) -> None:
-        self.spark.createDataFrame([(batch_id, folder)], COMMIT).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/commits")
+        row = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("folder"))
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         self._commits = None
 
     def validated(self) -> DataFrame:
