@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from helioguard.llm.common import broadcast_if_small
+from helioguard.llm.common import broadcast_if_small, staged
 
 # Turns rendered into one row; longer dialogues continue in further segments.
 SEGMENT_TURNS = 256
 
-# A segment with more rows than this many times its turns is divided into parts.
+# A segment with more distinct messages than this many times its turns is divided into parts.
 CROWD = 4
 
 # Role whose messages instruct all speakers: it never becomes the assistant.
@@ -21,6 +21,25 @@ def _plain(text: Column) -> Column:
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def _in_parts(messages: DataFrame, limit: int) -> DataFrame:
+    """Distinct messages with the ``part`` of their segment: its first ``limit`` in order have 0, the next 1.
+
+    Ranges of the order are sorted apart and each continues the count of those before it, so
+    a segment of any size is numbered without passing through one task.
+    """
+    order = ["conv_id", "segment", "turn", "name", "body"]
+    ranges = staged(messages.select(*order).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+                    .select(*order, F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("row")),
+                    "crowded-segments")
+    earlier = Window.partitionBy("in", "at").orderBy("within").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy(F.col("conv_id").alias("in"), F.col("segment").alias("at"), F.col("range").alias("within"))
+              .agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    same = F.col("conv_id").eqNullSafe(F.col("in")) & (F.col("segment") == F.col("at")) & (F.col("range") == F.col("within"))
+    return (ranges.join(broadcast_if_small(starts), same)
+            .select(*order, F.floor((F.col("before") + F.col("row") - F.col("first")) / limit).alias("part")))
+
+
 def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """Render each dialogue once for each participant, who speaks as the assistant.
 
@@ -36,32 +55,35 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     * A null role speaks as ``unknown``; null texts are empty messages.
     * A message without turn number has no place: it forms a segment of its own, with a
       null ``segment`` and a hash of it as ``part``.
-    * A segment with far more rows than turns, as when many messages share a turn number, is
-      divided by a hash of the message; ``part`` numbers the pieces and is null elsewhere.
+    * A segment with far more distinct messages than turns, as when many share a turn number,
+      is divided where it grows too long; ``part`` numbers the pieces in order and is null
+      elsewhere.
     * Dialogues of system messages alone have no participant and give no rows.
 
-    Texts are shuffled once.  Most dialogues fit one segment, which names all participants;
+    Texts are shuffled once, but for those of divided segments.  Most dialogues fit one segment, which names all participants;
     only those of several segments look them up.
     """
     messages = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), _plain(F.coalesce("role", F.lit("unknown"))).alias("name"),
         F.floor(F.col("turn") / segment_turns).alias("segment"), _plain(F.col("text")).alias("body"))
-    sizes = messages.groupBy("conv_id", "segment").agg(F.count("*").alias("size"))
+    message_hash = F.xxhash64("turn", "name", "body")
+    sizes = staged(messages.groupBy("conv_id", "segment").agg(F.count_distinct(message_hash).alias("size")), "segment-sizes")
     limit = CROWD * segment_turns
     crowded = (sizes.where(F.col("segment").isNotNull() & (F.col("size") > limit))
-               .select(F.col("conv_id").alias("in"), F.col("segment").alias("at"), F.ceil(F.col("size") / limit).alias("parts")))
+               .select(F.col("conv_id").alias("in"), F.col("segment").alias("at")))
     divided = (sizes.groupBy("conv_id")
                .agg(((F.count("*") > 1) | (F.max("size") > limit) | F.bool_or(F.col("segment").isNull())).alias("divided"))
                .where("divided").select(F.col("conv_id").alias("of")))
     speakers = (messages.where(F.col("name") != SYSTEM).select("conv_id", "name").distinct()
                 .join(divided, F.col("conv_id").eqNullSafe(F.col("of"))).select("of", F.col("name").alias("speaker")))
 
-    message_hash = F.xxhash64("turn", "name", "body")
-    segments = (messages
-                .join(broadcast_if_small(crowded), F.col("conv_id").eqNullSafe(F.col("in")) & (F.col("segment") == F.col("at")), "left")
-                .withColumn("part", F.when(F.col("segment").isNull(), message_hash)
-                            .when(F.col("parts").isNotNull(), F.pmod(message_hash, F.col("parts"))))
-                .groupBy("conv_id", "segment", "part")
+    dealt = messages.withColumn("part", F.when(F.col("segment").isNull(), message_hash))
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        inside = F.col("conv_id").eqNullSafe(F.col("in")) & (F.col("segment") == F.col("at"))
+        dealt = dealt.join(crowded, inside, "left_anti").unionByName(
+            _in_parts(messages.join(crowded, inside, "left_semi"), limit))
+    segments = (dealt.groupBy("conv_id", "segment", "part")
                 .agg(F.array_sort(F.collect_set(F.struct("turn", "name", "body"))).alias("messages")))
     present = F.array_distinct(F.transform(F.filter("messages", lambda m: m["name"] != SYSTEM), lambda m: m["name"]))
     views = (segments.join(broadcast_if_small(speakers), F.col("conv_id").eqNullSafe(F.col("of")), "left")

@@ -113,3 +113,17 @@ def test_crowded_turns_are_divided_without_losing_messages(spark):
         assert sorted(own) == sorted({f"{text}<|end|>\n" for _, _, name, text in turns if name == speaker})
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.rotate_perspectives(empty).count() == 0
+
+
+def test_parts_of_a_crowded_segment_make_up_the_dialogue_in_order(spark):
+    # Made-up dialogues: one with sixty messages in four turns, one that says the same thing a hundred times.
+    crowd = [(1, i % 4, f"s{i % 3}", f"message {i:02}") for i in range(60)]
+    turns = crowd * 2 + [(2, 0, "ana", "again")] * 100 + [(2, 1, "ben", "yes")]
+    found = chat.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5), 4).collect()
+    for speaker in ("s0", "s1", "s2"):
+        rows = sorted((r for r in found if r.speaker == speaker), key=lambda r: r.part)
+        assert [(r.part, r.n_messages) for r in rows] == [(0, 16), (1, 16), (2, 16), (3, 12)]
+        said = re.findall("message [0-9]+", "".join(r.text for r in rows))
+        assert said == [text for *_, text in sorted(crowd)]
+    assert {(r.speaker, r.part, r.n_messages) for r in found if r.conv_id == 2} == {("ana", None, 2), ("ben", None, 2)}
