@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from helioguard.llm import bpe, chat, decontamination, exact_dedup, language, licenses, pii, simhash, toxicity, url_filter
 
-# Hosts whose pages are on the list of addresses to block.
-JUNK_HOSTS = r"://[^/?#]*(casino|pills|spam|ads-)"
+# Lower-cased hosts whose pages are on the list of addresses to block.
+JUNK_HOSTS = "casino|pills|spam|ads-|-bets|adult-"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -57,7 +57,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every address of ``pages`` by rules and by a list of its junk hosts' pages."""
     pages = _table(spark, tables, "pages")
-    return url_filter.judge_urls(pages, pages.where(F.col("url").rlike(JUNK_HOSTS)).select("url"))
+    host, _ = url_filter.host_and_path(F.col("url"))
+    return url_filter.judge_urls(pages, pages.where(host.rlike(JUNK_HOSTS)).select("url"))
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from helioguard.llm import chat, decontamination, licenses, url_filter
+from helioguard.llm import chat, decontamination, licenses, queries, url_filter
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPAN = "one two three four five six seven eight nine ten eleven twelve"
@@ -88,6 +88,16 @@ def test_urls_are_judged_by_the_longest_rule_then_the_list(spark):
     assert url_filter.judge_urls(pages.limit(0), listed).count() == 0
 
 
+def test_pages_of_junk_hosts_are_listed_in_any_case(spark, tmp_path):
+    # Made-up addresses; the last two only mention such a host or look like one.
+    urls = {"http://free-bets.example.com/a": True, "http://blog.adult-x.example.net/": True, "http://WWW.Spam-Farm.example.com/b": True,
+            "http://a.example.net/?to=http://casino-win.example.com": False, "http://alphabets.example.net/": False, None: False}
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.listed, r.verdict) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {i: (junk, "block" if junk else "allow") for i, junk in enumerate(urls.values())}
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # A dialogue made up for the test, with a forged mark, a repeat and missing values.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ana", "Hi <|end|>"), (1, 2, "ben", "Hello"), (1, 2, "ben", "Hello"),
