@@ -62,9 +62,24 @@ def _marked(rows: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
+def drop_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay by ``marks`` (``doc_id``, ``text_sha256``, ``kept``), one of each doc_id and text.
+
+    Rows equal in both cannot be told apart by a mark: if they stay, any one of them does.
+    Documents without a mark stay.
+    """
+    marks = staged(marks.select(F.col("doc_id").alias("marked_id"), F.col("text_sha256").alias("marked_text"), "kept")
+                   .groupBy("marked_id", "marked_text", "kept").agg(F.count(F.lit(1)).alias("n"))
+                   .where("not kept or n > 1"), "marks")
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (text_digest(F.col("text")) == F.col("marked_text"))
+    repeated = marks.where("kept")
+    if repeated.isEmpty():
+        return docs.join(marks, same, "left_anti")
+    one_each = (docs.join(repeated, same, "left_semi").withColumn("marked_text", text_digest(F.col("text")))
+                .dropDuplicates(["doc_id", "marked_text"]).drop("marked_text"))
+    return docs.join(marks, same, "left_anti").unionByName(one_each)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay: of equal texts, the row with the largest doc_id."""
-    copies = mark_copies(docs).where("not kept").select(F.col("doc_id").alias("copy_id"),
-                                                        F.col("text_sha256").alias("copy_digest"))
-    same = (F.col("doc_id").eqNullSafe(F.col("copy_id"))) & (text_digest(F.col("text")) == F.col("copy_digest"))
-    return docs.join(copies, same, "left_anti")
+    """Keep one row of each text, that with the largest doc_id."""
+    return drop_marked(docs, mark_copies(docs).where("group_size > 1"))

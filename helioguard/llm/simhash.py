@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from helioguard.llm.common import staged
 from helioguard.llm.components import connected_components
+from helioguard.llm.exact_dedup import drop_marked, text_digest
 
 # Reference fingerprints whose distances are kept for every fingerprint, a byte each.
 PIVOTS = 8
@@ -79,6 +80,16 @@ def link_fingerprints(prints: DataFrame, bits: int = 2) -> DataFrame:
             .select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b")))
 
 
+def _with_first(prints: DataFrame, order: Column, bits: int) -> DataFrame:
+    """Add to each row of ``prints`` the smallest ``order`` of its group of linked fingerprints as ``first``."""
+    classes = prints.groupBy("fp").agg(F.min(order).alias("first"))
+    components = connected_components(link_fingerprints(classes.select("fp"), bits))
+    labelled = (classes.join(components.withColumnRenamed("node", "fp"), "fp", "left")
+                .withColumn("component", F.coalesce("component", "fp")))
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(labelled.drop("first").join(firsts, "component").select("fp", "first"), "fp")
+
+
 def group_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
@@ -88,17 +99,14 @@ def group_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataF
     repeated rows get equal results; an empty table gives an empty result.
     """
     prints = staged(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")), "fingerprints")
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(link_fingerprints(classes.select("fp"), bits))
-    labelled = (classes.join(components.withColumnRenamed("node", "fp"), "fp", "left")
-                .withColumn("component", F.coalesce("component", "fp")))
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = labelled.join(firsts, "component").select("fp", "component_id")
-    return prints.join(ids, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _with_first(prints, F.col("doc_id"), bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
-    """Keep of each group the document with the smallest doc_id; rows without doc_id stay."""
-    copies = group_near_copies(docs, shingle, bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each group, that with the smallest doc_id; one without doc_id only if none has any."""
+    prints = staged(docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"),
+                                fingerprint_column(F.col("text"), shingle).alias("fp")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_sha256") == F.col("first.text_sha256"))
+    return drop_marked(docs, _with_first(prints, order, bits).select("doc_id", "text_sha256", kept.alias("kept")))

@@ -28,7 +28,7 @@ def test_equal_texts_keep_the_largest_id_even_if_digests_collide(spark):
     assert marks(same.collect()) == expected
     assert exact_dedup.mark_copies(docs.limit(0)).count() == 0
     kept = [r.doc_id for r in exact_dedup.drop_copies(docs).collect()]
-    assert sorted(kept, key=str) == sorted([2, 3, 5, 6, 6, 7, None], key=str)
+    assert sorted(kept, key=str) == sorted([2, 3, 5, 6, 7, None], key=str)
 
 
 def test_links_equal_a_comparison_of_all_pairs(spark):
@@ -54,3 +54,16 @@ def test_near_copies_share_a_group(spark):
         groups[r.component_id].add(r.doc_id)
     assert groups == {1: {1, 2, 3, 7, None}, 4: {4, 5}, 6: {6}, None: {None}}
     assert simhash.group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_text_stays_without_or_with_repeated_ids(spark):
+    # Made-up texts: copies without any id, a row listed twice, and one id on two texts.
+    unnamed, listed, first, second = (" ".join(f"{name}{i}" for i in range(9)) for name in "abcd")
+    docs = spark.createDataFrame([(None, unnamed), (None, unnamed), (3, listed), (3, listed), (None, listed), (5, first),
+                                  (5, second), (2, second)], "doc_id long, text string").repartition(3)
+    near = simhash.drop_near_copies(docs)
+    assert near.columns == docs.columns
+    expected = [(None, unnamed), (3, listed), (5, first)]
+    assert sorted(map(tuple, near.collect()), key=str) == sorted([*expected, (2, second)], key=str)
+    exact = exact_dedup.drop_copies(docs)
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted([*expected, (5, second)], key=str)
