@@ -21,21 +21,33 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
 }
 
+# What names the license in a notice: another word there makes it another license.
+NAMES = {"apache": "Apache License", "gpl": "General Public License", "mpl": "Mozilla Public License",
+         "cc-by": "CC BY 4.0", "cc-by-sa": "CC BY-SA 4.0", "cc-by-nc": "CC BY-NC 4.0"}
+
 # Share of a notice's word pairs that must be found, and how far words may have shifted.
 LEAST_SHARE = 0.85
 SHIFT = 2
 
+# Word pairs that one changed word breaks.
+CHANGED_PAIRS = 2
+
 
 def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row for each word pair of each template, with its place in the template."""
-    texts = [(n, text, label, exact) for n, (text, label, exact) in enumerate(
+    """One row for each word pair of each template, with its place in the template and whether it is in the name."""
+    texts = [(n, text, label, exact, NAMES.get(label, "")) for n, (text, label, exact) in enumerate(
         [(t, name, True) for t, name in phrases.items()] + [(t, name, False) for t, name in notices.items()])]
-    words = spark.createDataFrame(texts, "template int, text string, label string, exact boolean").withColumn(
-        "words", ascii_words(F.col("text")))
+    words = spark.createDataFrame(texts, "template int, text string, label string, exact boolean, name string").withColumns(
+        {"words": ascii_words(F.col("text")), "name": ascii_words(F.col("name"))})
+    name_pairs = F.transform("name", lambda w, i: F.concat_ws(" ", w, F.get("name", i + 1)))
     return (words.select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), "words",
+                         name_pairs.alias("name"), F.greatest(F.size("name") - 1, F.lit(0)).alias("name_pairs"),
                          F.posexplode("words").alias("place", "one"))
-            .select("template", "label", "exact", "pairs", "place", "one", F.get("words", F.col("place") + 1).alias("two"))
-            .where("two is not null").withColumn("hash", F.xxhash64("one", "two")))
+            .select("template", "label", "exact", "pairs", "name_pairs", "name", "place", "one",
+                    F.get("words", F.col("place") + 1).alias("two"))
+            .where("two is not null").withColumn("hash", F.xxhash64("one", "two"))
+            .withColumn("named", F.array_contains("name", F.concat_ws(" ", "one", "two")))
+            .drop("name"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
@@ -46,7 +58,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     for the diagonal (place in the text minus place in the template) on which it lies.  A
     phrase stands where every pair of it voted for one diagonal.  For a notice, diagonals at
     most SHIFT words apart are merged, which allows for inserted or lost words; it counts if
-    ``least_share`` of its pairs are found.  Every vote compares the words themselves.
+    ``least_share`` of its pairs are found, or if all but those of one changed word are, more
+    than half of them and the whole name of the license among them.  Every vote compares the words themselves.
 
     Returns one row for each input row: ``doc_id``, ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (smallest and largest of their starts, else
@@ -71,16 +84,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
              .where("at < 0 or (first = one and second = two)")
              .withColumn("diagonal", F.col("at") - F.col("place")))
 
-    keys = ["row", "doc_id", "n_words", "template", "label", "exact", "pairs"]
-    diagonals = votes.groupBy(*keys, "diagonal").agg(F.collect_set("place").alias("places"))
+    keys = ["row", "doc_id", "n_words", "template", "label", "exact", "pairs", "name_pairs"]
+    diagonals = votes.groupBy(*keys, "diagonal").agg(
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("named"), F.col("place"))).alias("named"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT), 1).otherwise(0)
     spans = (diagonals.withColumn("apart", apart).withColumn("span", F.sum("apart").over(in_order))
              .groupBy(*keys, "span").agg(F.min("diagonal").alias("start"),
-                                         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"))
+                                         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+                                         F.size(F.array_distinct(F.flatten(F.collect_list("named")))).alias("named"))
              .withColumn("share", F.col("found") / F.col("pairs")))
     phrase = F.col("exact") & (F.col("found") == F.col("pairs"))
-    notice = ~F.col("exact") & (F.col("share") >= least_share)
+    one_changed = ((F.col("found") >= F.col("pairs") - CHANGED_PAIRS) & (F.col("share") > 0.5)
+                   & (F.col("named") >= F.col("name_pairs")))
+    notice = ~F.col("exact") & ((F.col("share") >= least_share) | one_changed)
 
     def names(which: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")

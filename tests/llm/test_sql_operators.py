@@ -74,6 +74,16 @@ def test_changed_notice_is_found(spark):
     assert (row.labels, row.n_base) == ("bsd", 0) and row.score < 1
 
 
+def test_one_changed_word_leaves_a_short_notice_but_not_another_license(spark):
+    # Notices made up for the test: each has a word changed, the last two in the name of the license.
+    texts = {"Licensed under our Apache License, Version 2.0": "apache", "Licensed with CC BY 4.0": "cc-by",
+             "Released under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY-NC 4.0": "cc-by-nc",
+             "Redistribution and use in source and binary forms, with or without changes, are permitted": "bsd",
+             "Licensed under the Academic License, Version 2.0": "", "Licensed under CC BY-ND 4.0": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_urls_are_judged_by_the_longest_rule_then_the_list(spark):
     urls = {"http://a.example.org/es/1": ("example.org/es/", "block"), "https://EXAMPLE.org/en/12?x": ("example.org/en/1", "block"),
             "http://x.org/": ("org/", "allow"), "http://x.org": (None, "allow"), "http://notexample.com/de/": ("com/de/", "block"),
