@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Letters of a word scored at once (longer ones in parts) and of the longest piece.
 WORD_LETTERS = 32
@@ -145,20 +145,23 @@ class _Scores(dict):
 def train(docs: DataFrame, learn: Column, pieces: list[str], per_language: int = SAMPLE_PER_LANGUAGE) -> PieceModel:
     """Learn piece probabilities from documents where ``learn`` holds and ``lang`` is not null.
 
-    About ``per_language`` documents of each language are read, chosen by a hash of their text;
-    the driver holds only their word counts.
+    About ``per_language`` different texts of each language are read, chosen by their hash, and
+    each counts once; the driver holds only their word counts.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return PieceModel(pieces, [UNDETERMINED])
     chosen = F.lit(False)
     for lang in languages:
-        share = min(1.0, per_language / sizes[lang])
+        share = min(1.0, per_language / max(sizes[lang], 1))
         chosen |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     counts = {lang: Counter() for lang in languages}
-    for row in labelled.where(chosen).select("lang", "text").limit(4 * per_language * len(languages)).toLocalIterator():
+    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
+    sample = (labelled.where(chosen).select("lang", "text").distinct()
+              .withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 4 * per_language))
+    for row in sample.toLocalIterator():
         for chunk in row.text.lower().split():
             counts[row.lang][_letters(chunk)[:WORD_LETTERS]] += 1
     model = PieceModel(pieces, languages)

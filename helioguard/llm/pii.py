@@ -234,11 +234,11 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Tagger:
     """Fit a tagger on texts in which the patterns mark personal data.
 
-    About ``rows`` documents with a digit or an at sign are read, chosen by a hash of their text.
+    About ``rows`` different texts with a digit or an at sign are read, chosen by their hash.
     """
     near = docs.where(F.col("text").rlike("[0-9@]")).select("text")
-    share = int(1_000_000 * min(1.0, rows / max(near.count(), 1))) + 1
-    chosen = near.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * rows)
+    share = int(1_000_000 * min(1.0, rows / max(near.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0], 1))) + 1
+    chosen = near.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct().limit(2 * rows)
     sample = sorted(r.text for r in chosen.toLocalIterator())
     windows, tags = [], []
     for text in sample:

@@ -82,3 +82,17 @@ def test_language_of_held_out_texts(spark):
     found = docs.select("doc_id", "lang", language.language_column(docs, model, F.col("text")).alias("f")).collect()
     assert all(r.f.lang == r.lang for r in found if 100 <= r.doc_id < 200)
     assert [r.f.lang for r in found if r.doc_id in (500, 501)] == ["und", "und"]
+
+
+def test_a_text_with_many_copies_is_learned_from_once(spark, monkeypatch):
+    # Made-up texts: one stands a thousand times among five others.
+    texts = ["often 0"] * 1000 + [f"{letter * 3} 1" for letter in "abcde"]
+    docs = spark.createDataFrame([("xx", t) for t in texts] + [("yy", "other 2")], "lang string, text string")
+    counts, windows = [], []
+    monkeypatch.setattr(language.PieceModel, "fit", lambda self, found: counts.extend(found))
+    monkeypatch.setattr(pii.Tagger, "fit", lambda self, found, tags: windows.extend(found))
+    language.train(docs, F.lit(True), ["a"], per_language=20)
+    assert [{w: n for w, n in c.items() if w} for c in counts] == [
+        {"often": 1, "aaa": 1, "bbb": 1, "ccc": 1, "ddd": 1, "eee": 1}, {"other": 1}]
+    pii.train(docs, rows=20)
+    assert len(windows) == 7
