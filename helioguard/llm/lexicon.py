@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import mmap
-import struct
-
 import numpy as np
+import pyarrow as pa
+
+from helioguard.llm.ragged import Ragged, byte_rows
+
+# Widths of the byte matrices in which words are looked up; longer words are never listed.
+WIDTHS = (8, 16, 64)
 
 
-def write_lexicon(path: str, entries: dict[bytes, list[int]]) -> None:
-    """Write words and their token ids as an automaton in which equal suffixes share states.
+def write_lexicon(path: str, words: list[bytes], tokens: Ragged) -> None:
+    """Write sorted, distinct words and their token ids as an automaton in which equal suffixes share states.
 
     Each arc carries how many words sort before those behind it; their sum along a word is
     the word's rank, under which its ids are stored.
@@ -27,7 +30,7 @@ def write_lexicon(path: str, entries: dict[bytes, list[int]]) -> None:
         return register[key]
 
     path_nodes, last = [[0, []]], b""  # each node: is it the end of a word, its arcs
-    for word in sorted(entries):
+    for word in words:
         shared = next((i for i, (a, b) in enumerate(zip(word, last)) if a != b), min(len(word), len(last)))
         for depth in range(len(last), shared, -1):
             child = settle(path_nodes.pop())
@@ -40,46 +43,47 @@ def write_lexicon(path: str, entries: dict[bytes, list[int]]) -> None:
         path_nodes[-1][1].append((last[depth - 1], child))
     root = settle(path_nodes.pop())
 
-    first, labels, targets, before = [0], bytearray(), [], []
-    for final, arcs in arcs_of:
-        rank = final
+    keys, targets, before = [], [], []
+    for node, (rank, arcs) in enumerate(arcs_of):
         for label, target in arcs:
-            labels.append(label)
+            keys.append(node << 8 | label)
             targets.append(target)
             before.append(rank)
             rank += words_in[target]
-        first.append(len(labels))
-    ids = [entries[word] for word in sorted(entries)]
-    starts = np.concatenate([[0], np.cumsum([len(i) for i in ids])]) if ids else np.zeros(1)
-    numbers = [first, [final for final, _ in arcs_of], targets, before, starts, [i for x in ids for i in x]]
+    columns = [[root], keys, targets, before, [final for final, _ in arcs_of], tokens.counts, tokens.values]
     with open(path, "wb") as file:
-        file.write(struct.pack("<8I", root, len(labels), *(len(n) for n in numbers)))
-        for n in numbers:
-            file.write(np.asarray(n, dtype="<u4").tobytes())
-        file.write(bytes(labels))
+        file.write(np.array([len(c) for c in columns], "<u4").tobytes())
+        for column in columns:
+            file.write(np.asarray(column, "<u4").tobytes())
 
 
 class Lexicon:
     """Looks words up in a file of ``write_lexicon``; processes of a machine share its pages."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            self._file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self._root, _, *sizes = struct.unpack_from("<8I", self._file)
-        parts, at = [], 32
-        for size in sizes:
-            parts.append(memoryview(self._file)[at:at + 4 * size].cast("I"))
-            at += 4 * size
-        self._first, self._final, self._targets, self._before, self._starts, self._ids = parts
-        self._labels = at
+        data = np.memmap(path, "<u4", "r")
+        columns, at = [], 7
+        for size in data[:7]:
+            columns.append(data[at:at + size])
+            at += int(size)
+        root, self._keys, self._targets, self._before, self._final, counts, ids = columns
+        self._root = root[0]
+        self.tokens = Ragged(ids, counts.astype(np.int64))
 
-    def get(self, word: bytes) -> bytes | None:
-        """The word's token ids as little-endian 32-bit integers, or None if it is not listed."""
-        node, rank, labels = self._root, 0, self._labels
-        for i in range(len(word)):
-            arc = self._file.find(word[i:i + 1], labels + self._first[node], labels + self._first[node + 1]) - labels
-            if arc < 0:
-                return None
-            rank += self._before[arc]
-            node = self._targets[arc]
-        return self._ids[self._starts[rank]:self._starts[rank + 1]].tobytes() if self._final[node] else None
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The row of ``tokens`` for each word, or -1 if it is not listed.  All words walk the automaton at once."""
+        found = np.full(len(words), -1, np.int64)
+        if not len(self._keys):
+            return found
+        for places, lengths, letters in byte_rows(words, WIDTHS):
+            node, rank = np.full(len(places), self._root, np.uint32), np.zeros(len(places), np.int64)
+            for i in range(letters.shape[1]):
+                ended = lengths == i
+                found[places[ended]] = np.where(self._final[node[ended]], rank[ended], -1)
+                arcs = node << np.uint32(8) | letters[:, i]
+                at = np.minimum(np.searchsorted(self._keys, arcs), len(self._keys) - 1)
+                on = ~ended & (self._keys[at] == arcs)
+                at, places, lengths, letters = at[on], places[on], lengths[on], letters[on]
+                node, rank = self._targets[at], rank[on] + self._before[at]
+            found[places] = np.where(self._final[node], rank, -1)
+        return found

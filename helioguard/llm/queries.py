@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from helioguard.llm import bpe, chat, decontamination, exact_dedup, language, licenses, pii, simhash, toxicity, url_filter
+from helioguard.llm import bpe, chat, decontamination, exact_dedup, language, licenses, packing, periodic, pii, simhash, toxicity, url_filter
 
 # Lower-cased hosts whose pages are on the list of addresses to block.
 JUNK_HOSTS = "casino|pills|spam|ads-|-bets|adult-"
@@ -101,3 +101,20 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(_table(spark, tables, "documents"))
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Number of runs in every document, the one with the most periods, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic.repeated_runs_column(F.col("text")).alias("found")).withColumn(
+        "best", periodic.strongest_run("found.runs"))
+    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("found.runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document's tokens in as few sequences of 2,048 tokens as possible."""
+    pieces = packing.token_pieces(_table(spark, tables, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from helioguard.llm.ragged import text_parts
+
 # Rows of the word table (0 is padding), numbers for each word, filters of each width.
 BUCKETS = 1 << 20
 SIZE = 8
@@ -23,29 +25,20 @@ TRAINING_ROWS = 6_000
 EPOCHS = 6
 BATCH = 64
 
-# Strings a worker remembers the word numbers of.
-REMEMBERED = 500_000
-
 LETTERS = re.compile(r"[\W\d_]+")
 
 
-class _WordNumbers(dict):
-    """Table row of the letters in a string between white space."""
-
-    def __missing__(self, chunk: str) -> int:
-        word = chunk if chunk.isalpha() else LETTERS.sub("", chunk)
-        number = 1 + crc32(word.encode()) % (BUCKETS - 1) if word else 0
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = number
-        return number
+def word_numbers(texts: pa.Array) -> list[np.ndarray]:
+    """For each text the table rows of its words, then padding for the widest filter.
 
-    def of(self, text: str) -> np.ndarray:
-        """The numbers of a text's words, then padding for the widest filter."""
-        chunks = text.lower().split()
-        found = np.zeros(len(chunks) + max(WIDTHS), np.int32)
-        found[:len(chunks)] = np.fromiter(map(self.__getitem__, chunks), np.int32, len(chunks))
-        return found
+    A word is what stands between white space, in lower case and without other characters than letters.
+    """
+    cut = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    chunks = cut.flatten().dictionary_encode()
+    words = [LETTERS.sub("", chunk) for chunk in chunks.dictionary.to_pylist()]
+    numbers = np.array([1 + crc32(word.encode()) % (BUCKETS - 1) if word else 0 for word in words], np.int32)
+    placed, ends = numbers[chunks.indices.to_numpy()], np.cumsum(pc.list_value_length(cut).to_numpy())
+    return [np.concatenate([part, np.zeros(max(WIDTHS), np.int32)]) for part in np.split(placed, ends)[:-1]]
 
 
 @dataclass
@@ -111,8 +104,8 @@ class ToxicityModel:
 
 def _fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train by gradient descent; word vectors start from each word's log-odds of toxic texts."""
-    model, lookup, rng = ToxicityModel.empty(seed), _WordNumbers(), np.random.default_rng(seed)
-    numbers = [lookup.of(t) for t in texts]
+    model, rng = ToxicityModel.empty(seed), np.random.default_rng(seed)
+    numbers = word_numbers(pa.array(texts, pa.string()))
     seen = np.ones((2, BUCKETS), np.float32)
     for ids, label in zip(numbers, toxic):
         seen[int(label), np.unique(ids)] += 1
@@ -182,8 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = TRAININ
         return model
     held = np.arange(len(sample)) % 5 == 0
     model = _fit([r.text for r, h in zip(sample, held) if not h], toxic[~held])
-    lookup = _WordNumbers()
-    scores = np.array([model.score(lookup.of(r.text)) for r, h in zip(sample, held) if h])
+    scores = np.array([model.score(ids) for ids in word_numbers(pa.array([r.text for r, h in zip(sample, held) if h]))])
     langs = np.array([r.lang or "" for r in sample])[held]
     if toxic[held].sum():
         model.threshold = _threshold(scores, toxic[held])
@@ -192,21 +184,15 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = TRAININ
     return model
 
 
-@lru_cache(maxsize=1)
-def _worker_numbers() -> _WordNumbers:
-    """What a worker process remembers from task to task."""
-    return _WordNumbers()
-
-
 def toxicity_column(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
     """Toxicity score of a text between 0 and 1, from its whole text alone; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, lookup = shared.value, _worker_numbers()
-        for texts in batches:
-            found = [model.score(lookup.of(t.as_py() or "")) for t in texts]
+        model = shared.value
+        for batch in batches:
+            found = [model.score(ids) for texts in text_parts(batch) for ids in word_numbers(texts)]
             yield pa.array(found, pa.float64())
 
     return score(text)
