@@ -305,9 +305,8 @@ def bpe_column(docs: DataFrame, tokenizer_file: str, limit: int = LEXICON_WORDS)
             tokens = bpe.encode(texts.fill_null(""))
             return pa.StructArray.from_arrays([as_binary(tokens), bpe.decode(tokens)], ["ids", "decoded"])
 
-        for batch in batches:
-            parts = [encoded(texts) for texts in text_parts(batch)]
-            yield pa.concat_arrays(parts) if parts else encoded(batch)
+        for batch in batches:  # in parts, since tokens take several times the room of their text
+            yield from map(encoded, text_parts(batch))
 
     return encode(F.col("text"))
 

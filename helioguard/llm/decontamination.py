@@ -128,4 +128,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     All rows that bear the doc_id of a contaminated row go, also where that is null.
     """
     leaked = (find_passages(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    rows = docs.select(F.struct("*").alias("doc"))  # one name, which no column of the documents can clash with
+    return rows.join(leaked, F.col("doc.doc_id").eqNullSafe(F.col("leaked_id")), "left_anti").select("doc.*")

@@ -9,6 +9,9 @@ from helioguard.llm.common import staged
 # Groups into which the copies of one text are dealt before the last merge.
 SALTS = 32
 
+# Texts with the most copies whose marks are broadcast, so that their rows stay where they are.
+HOT_TEXTS = 1_000
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the UTF-8 text in lowercase hex; null counts as empty."""
@@ -55,10 +58,16 @@ def mark_copies(docs: DataFrame, salts: int = SALTS, digest=text_digest) -> Data
 
 
 def _marked(rows: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
-    found = rows.join(winners.select(*keys, "keep_id", "group_size"), keys, "left")
-    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    """Join each row with what was found for its text, the rows of the commonest texts without a shuffle."""
+    winners = winners.select(F.struct(*keys).alias("key"), F.struct("keep_id", "group_size").alias("winner"))
+    hot = winners.orderBy(F.desc("winner.group_size")).limit(HOT_TEXTS).withColumnRenamed("winner", "hot")
+    spread = F.struct(*(F.when(F.col("hot").isNull(), F.col(f"key.{k}")).otherwise(
+        F.concat(F.lit("hot "), F.monotonically_increasing_id().cast("string"))).alias(k) for k in keys))
+    found = (rows.withColumn("key", F.struct(*keys)).join(F.broadcast(hot), "key", "left").withColumn("key", spread)
+             .join(winners, "key", "left").withColumn("winner", F.coalesce("hot", "winner")))
+    keep_id = F.when(F.col("winner").isNull(), F.col("doc_id")).otherwise(F.col("winner.keep_id"))
     return found.select(
-        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("winner.group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
@@ -71,13 +80,16 @@ def drop_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     marks = staged(marks.select(F.col("doc_id").alias("marked_id"), F.col("text_sha256").alias("marked_text"), "kept")
                    .groupBy("marked_id", "marked_text", "kept").agg(F.count(F.lit(1)).alias("n"))
                    .where("not kept or n > 1"), "marks")
-    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (text_digest(F.col("text")) == F.col("marked_text"))
+    rows = docs.select(F.struct("*").alias("doc"))  # one name, which no column of the documents can clash with
+    digest = text_digest(F.col("doc.text"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("marked_id")) & (digest == F.col("marked_text"))
+    staying = rows.join(marks, same, "left_anti")
     repeated = marks.where("kept")
-    if repeated.isEmpty():
-        return docs.join(marks, same, "left_anti")
-    one_each = (docs.join(repeated, same, "left_semi").withColumn("marked_text", text_digest(F.col("text")))
-                .dropDuplicates(["doc_id", "marked_text"]).drop("marked_text"))
-    return docs.join(marks, same, "left_anti").unionByName(one_each)
+    if not repeated.isEmpty():
+        one_each = (rows.join(repeated, same, "left_semi").withColumn("id", F.col("doc.doc_id")).withColumn("digest", digest)
+                    .dropDuplicates(["id", "digest"]).select("doc"))
+        staying = staying.unionByName(one_each)
+    return staying.select("doc.*")
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def build_index(vectors: DataFrame, scale: int = 256) -> tuple[DataFrame, SplitT
             if found:
                 yield pa.record_batch([pa.array(c) for c in zip(*found)], ["node", "split", "child", "least", "most"])
 
-    ranges = (rows.select("point").mapInArrow(measure, "node int, split int, child int, least double, most double")
+    ranges = (rows.select("point").mapInArrow(measure, "node long, split long, child long, least double, most double")
               .groupBy("node", "split", "child").agg(F.min("least").alias("least"), F.max("most").alias("most")))
     for r in ranges.collect():  # SPLITS squared for each node at most
         tree.nodes[r.node].least[r.split, r.child], tree.nodes[r.node].most[r.split, r.child] = r.least, r.most

@@ -12,9 +12,8 @@ import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# Letters of a word scored at once (longer ones in parts) and of the longest piece.
+# Letters of a word that are worked on at once; longer words take several steps.
 WORD_LETTERS = 32
-PIECE_LETTERS = 5
 
 # Documents of each language that the piece probabilities are learned from.
 SAMPLE_PER_LANGUAGE = 400
@@ -28,10 +27,10 @@ REMEMBERED = 500_000
 
 
 def public_pieces(model_file: str) -> list[str]:
-    """Lower-cased letter pieces of a SentencePiece vocabulary, up to PIECE_LETTERS long."""
+    """Lower-cased letter pieces of a SentencePiece vocabulary."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= PIECE_LETTERS)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 def _letters(chunk: str) -> str:
@@ -46,36 +45,55 @@ class PieceModel:
         self._index = {p: n + 2 for n, p in enumerate(pieces)}  # 0: no such piece, 1: any other letter
         self.chances = np.full((len(pieces) + 2, len(languages)), 1.0 / (len(pieces) + 1))
         self.chances[0] = 0
+        self._longest = max(map(len, pieces), default=1)
 
-    def _cuts(self, words: list[str]) -> np.ndarray:
-        """For every end, length and word: the number of the piece that ends there."""
+    def _cuts(self, words: list[str], start: int = 0) -> np.ndarray:
+        """For every end after ``start``, length and word: the number of the piece that ends there."""
         longest, find = max(map(len, words)), self._index.get
-        cuts = np.zeros((longest + 1, PIECE_LETTERS + 1, len(words)), np.int32)
+        cuts = np.zeros((longest - start + 1, min(longest, self._longest) + 1, len(words)), np.int32)
         for n, word in enumerate(words):
-            for end in range(1, len(word) + 1):
-                cuts[end, 1, n] = find(word[end - 1:end], 1)
-                for size in range(2, min(end, PIECE_LETTERS) + 1):
+            for end in range(start + 1, len(word) + 1):
+                cuts[end - start, 1, n] = find(word[end - 1:end], 1)
+                for size in range(2, min(end, self._longest) + 1):
                     if piece := find(word[end - size:end]):
-                        cuts[end, size, n] = piece
+                        cuts[end - start, size, n] = piece
         return cuts
 
-    def _forward(self, cuts: np.ndarray) -> np.ndarray:
-        """Chance of every word start, summed over all its cuts into pieces."""
-        sums = np.zeros((len(cuts), cuts.shape[2], len(self.languages)))
-        sums[0] = 1
+    def _forward(self, cuts: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
+        """Chance of every word start, summed over all its cuts into pieces.
+
+        ``earlier`` holds the sums before the first end, if the words go on from there.
+        """
+        known = 1 if earlier is None else len(earlier)
+        sums = np.zeros((known + len(cuts) - 1, cuts.shape[2], len(self.languages)))
+        sums[:known] = 1 if earlier is None else earlier
         for end in range(1, len(cuts)):
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
-                sums[end] += sums[end - size] * self.chances[cuts[end, size]]
+            for size in range(1, min(known - 1 + end, cuts.shape[1] - 1) + 1):
+                sums[known - 1 + end] += sums[known - 1 + end - size] * self.chances[cuts[end, size]]
         return sums
 
+    def _log_chance(self, word: str) -> np.ndarray:
+        """Log-probability of one long word.  Its sums are carried on from step to step and scaled up before they vanish."""
+        sums, scale = np.ones((1, 1, len(self.languages))), np.zeros(len(self.languages))
+        for start in range(0, len(word), WORD_LETTERS):
+            context = min(start, self._longest)
+            cuts = self._cuts([word[start - context:start + WORD_LETTERS]], context)
+            sums = self._forward(cuts, sums)[-self._longest - 1:]
+            top = sums.max(axis=(0, 1))
+            sums, scale = sums / top, scale + np.log(top)
+        return np.log(sums[-1, 0]) + scale
+
     def log_chances(self, words: list[str]) -> np.ndarray:
-        """Log-probability of words of at most WORD_LETTERS letters in every language."""
+        """Log-probability of words in every language."""
         out = np.zeros((len(words), len(self.languages)))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        order = sorted((i for i, word in enumerate(words) if len(word) <= WORD_LETTERS), key=lambda i: len(words[i]))
         for at in range(0, len(order), 4096):
             part = order[at:at + 4096]
             sums = self._forward(self._cuts([words[i] for i in part]))
             out[part] = np.log(sums[[len(words[i]) for i in part], np.arange(len(part))])
+        for i, word in enumerate(words):
+            if len(word) > WORD_LETTERS:
+                out[i] = self._log_chance(word)
         return out
 
     def fit(self, counts: list[Counter]) -> None:
@@ -92,7 +110,7 @@ class PieceModel:
                 after = np.zeros_like(before)
                 after[ends, rows] = np.array([[c[w] for c in counts] for w in part]) / before[ends, rows]
                 for end in range(len(cut) - 1, 0, -1):
-                    for size in range(1, min(end, PIECE_LETTERS) + 1):
+                    for size in range(1, min(end, cut.shape[1] - 1) + 1):
                         piece = cut[end, size]
                         onward = after[end] * self.chances[piece]
                         after[end - size] += onward
@@ -131,22 +149,16 @@ class _Scores(dict):
         return np.array([self._table[r].sum(axis=0) for r in rows])
 
     def _scored(self, strings: list[str]) -> np.ndarray:
-        scores = np.zeros((len(strings), self._table.shape[1]))
-        parts = [(n, word[at:at + WORD_LETTERS]) for n, word in enumerate(strings)
-                 for at in range(0, len(word), WORD_LETTERS)]
-        if parts:
-            owners, words = zip(*parts)
-            known = {word: i for i, word in enumerate(dict.fromkeys(words))}
-            values = self.model.log_chances(list(known))[[known[w] for w in words]]
-            np.add.at(scores, list(owners), np.column_stack([values, [len(w) for w in words]]))
-        return scores
+        known = {word: i for i, word in enumerate(dict.fromkeys(strings))}
+        values = self.model.log_chances(list(known))[[known[word] for word in strings]]
+        return np.column_stack([values, [len(word) for word in strings]])
 
 
 def train(docs: DataFrame, learn: Column, pieces: list[str], per_language: int = SAMPLE_PER_LANGUAGE) -> PieceModel:
     """Learn piece probabilities from documents where ``learn`` holds and ``lang`` is not null.
 
     About ``per_language`` different texts of each language are read, chosen by their hash, and
-    each counts once; the driver holds only their word counts.
+    each counts once; the driver holds only their word counts.  Long words count in parts.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
@@ -163,7 +175,8 @@ def train(docs: DataFrame, learn: Column, pieces: list[str], per_language: int =
               .withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 4 * per_language))
     for row in sample.toLocalIterator():
         for chunk in row.text.lower().split():
-            counts[row.lang][_letters(chunk)[:WORD_LETTERS]] += 1
+            letters = _letters(chunk)
+            counts[row.lang].update(letters[at:at + WORD_LETTERS] for at in range(0, max(len(letters), 1), WORD_LETTERS))
     model = PieceModel(pieces, languages)
     model.fit([counts[lang] for lang in languages])
     return model

@@ -149,8 +149,7 @@ def repeated_runs_column(text: Column) -> Column:
     @F.arrow_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
     def collapse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_collapse(texts) for texts in text_parts(batch, TOGETHER)]
-            yield pa.concat_arrays(parts) if parts else _collapse(batch)
+            yield from (_collapse(texts) for texts in text_parts(batch, TOGETHER))
 
     return collapse(text)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -67,6 +68,7 @@ TAGS = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 
 # Documents that the network is fitted on at most, and its steps.
 TRAINING_ROWS = 3_000
+TRAINING_WINDOWS = 40  # of each text, drawn from all of it
 STEPS, BATCH = 250, 48
 
 TRIGGER = re.compile(r"[0-9@]")
@@ -247,7 +249,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Tagger:
             if not marks[start:end].any():
                 marks[start:end] = 2 + 2 * kind
                 marks[start] = 1 + 2 * kind
-        starts = [s for s in window_starts(text)[:40] if marks[s] % 2 or not marks[s]]  # none begins inside a span
+        starts = [s for s in window_starts(text) if marks[s] % 2 or not marks[s]]  # none begins inside a span
+        starts = random.Random(len(text)).sample(starts, min(len(starts), TRAINING_WINDOWS))
         windows.append(_cut(char_classes(text), starts, CLASSES - 2))
         tags.append(np.array([marks[s:s + WINDOW] for s in starts], dtype=np.int64).reshape(-1, WINDOW))
     tagger = Tagger()

@@ -199,7 +199,11 @@ def toxicity_column(docs: DataFrame, model: ToxicityModel, text: Column) -> Colu
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Keep the documents whose score stays below the threshold of their language."""
+    """Keep the documents whose score stays below the threshold of their language.
+
+    Null texts count as empty.  A null language, or one with too few toxic texts to calibrate, has
+    the common threshold.  An empty table stays empty.
+    """
     limit = F.lit(model.threshold)
     for lang, threshold in model.thresholds.items():
         limit = F.when(F.col("lang") == lang, threshold).otherwise(limit)

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from helioguard.llm import exact_dedup, simhash
+from helioguard.llm import decontamination, exact_dedup, simhash
 from helioguard.llm.components import connected_components
 
 TEXTS = [(1, "a b c"), (2, "a b c"), (3, "A b c"), (4, None), (5, ""), (6, "long " * 20_000), (6, "long " * 20_000),
@@ -67,3 +67,13 @@ def test_one_row_of_each_text_stays_without_or_with_repeated_ids(spark):
     assert sorted(map(tuple, near.collect()), key=str) == sorted([*expected, (2, second)], key=str)
     exact = exact_dedup.drop_copies(docs)
     assert sorted(map(tuple, exact.collect()), key=str) == sorted([*expected, (5, second)], key=str)
+
+
+def test_columns_of_the_documents_never_clash(spark):
+    docs = spark.createDataFrame([(n % 3, "same text of some words here", n, "x", None, 1) for n in range(4)],
+                                 "doc_id long, text string, marked_id int, marked_text string, leaked_id int, digest int")
+    for kept in (exact_dedup.drop_copies(docs), simhash.drop_near_copies(docs)):
+        assert kept.columns == docs.columns and kept.count() == 1
+    benchmark = docs.select(docs.doc_id.alias("item_id"), "text")
+    assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 4
+    assert decontamination.drop_contaminated(docs, benchmark).count() == 0

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,22 @@ def test_a_text_with_many_copies_is_learned_from_once(spark, monkeypatch):
         {"often": 1, "aaa": 1, "bbb": 1, "ccc": 1, "ddd": 1, "eee": 1}, {"other": 1}]
     pii.train(docs, rows=20)
     assert len(windows) == 7
+
+
+def test_word_chances_sum_all_cuts_into_pieces():
+    rng = random.Random(6)
+    pieces = sorted({"".join(rng.choices("ab", k=n)) for n in (1, 1, 2, 3, 4, 7, 9, 12) for _ in range(6)})
+    model = language.PieceModel(pieces, ["xx", "yy"])
+    model.chances[1:] = np.random.default_rng(1).uniform(0.01, 0.2, model.chances[1:].shape)
+    number = {p: n + 2 for n, p in enumerate(pieces)}
+
+    def chance(word):  # each first piece, then all cuts of the rest, from the back
+        sums = {len(word): np.ones(2)}
+        for at in range(len(word) - 1, -1, -1):
+            sums[at] = sum(model.chances[number.get(word[at:end], 1)] * sums[end] for end in range(at + 1, len(word) + 1)
+                           if end == at + 1 or word[at:end] in number)
+        return sums[0]
+
+    words = ["".join(rng.choices("abc", k=n)) for n in (1, 2, 5, 13, 31, 32, 33, 40, 64, 65, 90)]
+    assert np.allclose(model.log_chances(words), np.log([chance(w) for w in words]))
+    assert np.isfinite(model.log_chances(["c" * 5000])).all()
