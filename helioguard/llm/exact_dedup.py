@@ -92,6 +92,19 @@ def drop_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     return staying.select("doc.*")
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """Keep one row of each text, that with the largest doc_id."""
-    return drop_marked(docs, mark_copies(docs).where("group_size > 1"))
+def drop_copies(docs: DataFrame, salts: int = SALTS, digest=text_digest) -> DataFrame:
+    """Keep one row of each text, that with the largest doc_id.
+
+    The steps are those of ``mark_copies``.  Here they carry the other columns of the row that
+    stays along, so texts are not joined again.  Null text counts as empty; a row without doc_id only
+    stays if no copy has one.
+    """
+    body = F.coalesce(F.col("text"), F.lit(""))
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"), F.col("text").isNull().alias("text"))
+    best, order = F.max_by("rest", "order").alias("rest"), F.max("order").alias("order")
+    rows = docs.select(body.alias("body"), digest(body).alias("digest"), rest.alias("rest"),
+                       F.struct(F.col("doc_id").isNotNull().alias("named"), "doc_id").alias("order"))
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "body", "salt").agg(best, order)
+    texts = salted.repartition("digest").groupBy("digest", "body").agg(best)
+    return texts.select(*(F.col(f"rest.`{c}`") if c != "text" else F.when(~F.col("rest.text"), F.col("body")).alias("text")
+                          for c in docs.columns))

@@ -28,17 +28,19 @@ BATCH = 64
 LETTERS = re.compile(r"[\W\d_]+")
 
 
-def word_numbers(texts: pa.Array) -> list[np.ndarray]:
+def word_numbers(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text the table rows of its words, then padding for the widest filter.
 
     A word is what stands between white space, in lower case and without other characters than letters.
     """
-    cut = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
-    chunks = cut.flatten().dictionary_encode()
-    words = [LETTERS.sub("", chunk) for chunk in chunks.dictionary.to_pylist()]
-    numbers = np.array([1 + crc32(word.encode()) % (BUCKETS - 1) if word else 0 for word in words], np.int32)
-    placed, ends = numbers[chunks.indices.to_numpy()], np.cumsum(pc.list_value_length(cut).to_numpy())
-    return [np.concatenate([part, np.zeros(max(WIDTHS), np.int32)]) for part in np.split(placed, ends)[:-1]]
+    for part in text_parts(texts):
+        cut = pc.utf8_split_whitespace(pc.utf8_lower(part.fill_null("")))
+        chunks = cut.flatten().dictionary_encode()
+        words = [LETTERS.sub("", chunk) for chunk in chunks.dictionary.to_pylist()]
+        numbers = np.array([1 + crc32(word.encode()) % (BUCKETS - 1) if word else 0 for word in words], np.int32)
+        placed, ends = numbers[chunks.indices.to_numpy()], np.cumsum(pc.list_value_length(cut).to_numpy())
+        for ids in np.split(placed, ends)[:-1]:
+            yield np.concatenate([ids, np.zeros(max(WIDTHS), np.int32)])
 
 
 @dataclass
@@ -105,7 +107,7 @@ class ToxicityModel:
 def _fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train by gradient descent; word vectors start from each word's log-odds of toxic texts."""
     model, rng = ToxicityModel.empty(seed), np.random.default_rng(seed)
-    numbers = word_numbers(pa.array(texts, pa.string()))
+    numbers = list(word_numbers(pa.array(texts, pa.string())))
     seen = np.ones((2, BUCKETS), np.float32)
     for ids, label in zip(numbers, toxic):
         seen[int(label), np.unique(ids)] += 1
@@ -113,7 +115,7 @@ def _fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     base = np.log((len(toxic) - toxic.sum() + 2) / (toxic.sum() + 2))  # odds of a word never seen
     model.words[:, 0] = np.clip(odds - base, -2, 4)
     model.words[0] = 0
-    model.words[1:, 1:] = np.where(seen.sum(0)[1:, None] > 2, rng.normal(0, 0.05, (BUCKETS - 1, SIZE - 1)), 0)
+    model.words[1:, 1:] = 0.05 * rng.standard_normal((BUCKETS - 1, SIZE - 1), np.float32) * (seen.sum(0)[1:, None] > 2)
 
     squares = {name: 1e-4 for name in ("words", "bias", "weights", "offset", *WIDTHS)}
     squares["words"] = np.full(BUCKETS, 1e-4, np.float32)
@@ -175,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = TRAININ
         return model
     held = np.arange(len(sample)) % 5 == 0
     model = _fit([r.text for r, h in zip(sample, held) if not h], toxic[~held])
-    scores = np.array([model.score(ids) for ids in word_numbers(pa.array([r.text for r, h in zip(sample, held) if h]))])
+    scores = np.array([model.score(ids) for ids in word_numbers(pa.array([r.text for r, h in zip(sample, held) if h], pa.string()))])
     langs = np.array([r.lang or "" for r in sample])[held]
     if toxic[held].sum():
         model.threshold = _threshold(scores, toxic[held])
@@ -192,7 +194,7 @@ def toxicity_column(docs: DataFrame, model: ToxicityModel, text: Column) -> Colu
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for batch in batches:
-            found = [model.score(ids) for texts in text_parts(batch) for ids in word_numbers(texts)]
+            found = [model.score(ids) for ids in word_numbers(batch)]
             yield pa.array(found, pa.float64())
 
     return score(text)

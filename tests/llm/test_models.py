@@ -71,7 +71,7 @@ def test_toxicity_of_held_out_texts(spark):
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_column(docs, model, F.col("text")).alias("s")).collect()}
     right = [(scores[r[0]] >= 0.5) == bool(r[3]) for r in rows[700:]]
     assert sum(right) / len(right) > 0.95 and 0 <= scores[None] <= 1
-    assert toxicity.train(docs, labels.limit(0), F.lit(True)).score(toxicity.word_numbers(pa.array(["any"]))[0]) < 0.01
+    assert toxicity.train(docs, labels.limit(0), F.lit(True)).score(next(toxicity.word_numbers(pa.array(["any"])))) < 0.01
 
 
 def test_language_of_held_out_texts(spark):
