@@ -25,6 +25,7 @@ from helioguard.plans import queries as q
 from helioguard.plans.fleet import Fleet, Intake, saved
 from helioguard.session import work_folder
 from helioguard.sources import landing
+from helioguard.sources.tables import Tables
 
 PENDING = "pending"
 HISTORY = ["plant_id", "run_number", "status", "files_count", "last_active", "error_count", "alarm_count", "cadence",
@@ -48,12 +49,12 @@ class RunStore:
     def commits(self) -> list[tuple[int, str]]:
         """Committed runs in order, with their folders: one per day of operation."""
         if self._commits is None:
-            self._commits = self._read_commits()
+            self._commits = self._read_log("commits")
         return self._commits
 
-    def _read_commits(self) -> list[tuple[int, str]]:
+    def _read_log(self, log: str) -> list[tuple[int, str]]:
         try:
-            rows = self.spark.read.schema(COMMIT).parquet(f"{self.path}/commits").collect()
+            rows = self.spark.read.schema(COMMIT).parquet(f"{self.path}/{log}").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -65,14 +66,37 @@ class RunStore:
         folders = [folder for _, folder in self.commits()]
         return self.spark.read.parquet(*(f"{self.path}/{folder}/{table}" for folder in folders[-1 if last else 0:]))
 
-    def commit(self, batch_id: int, folder: str) -> None:
+    def commit(self, batch_id: int, folder: str, log: str = "commits") -> None:
         row = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(folder).alias("folder"))
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/{log}")
         self._commits = None
 
     def validated(self) -> DataFrame:
-        """Samples that passed or whose failures were all waived."""
-        return self.read("samples").where(F.col("status").isin("success", "waived")).drop("failures", "ghi_count")
+        """Samples that passed or whose failures were all waived, without those that a purge deleted."""
+        rows = self.read("samples").where(F.col("status").isin("success", "waived")).drop("failures", "ghi_count")
+        log = self.purge_log()
+        return rows if log is None else exc.purge_validated(rows, log)
+
+    def purge_log(self) -> DataFrame | None:
+        """One row for each sample and marked period that purges deleted; None before the first."""
+        folders = [folder for _, folder in self._read_log("purges")]
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders)) if folders else None
+
+    def purge(self, as_of: str) -> DataFrame:
+        """Delete validated samples in marked periods of the stored exclusions, unless an acceptance covers them.
+
+        The deleted samples are logged, and the log keeps them out of ``validated`` from then on.  Their
+        times stay known, so a later delivery doesn't bring them back.  The log becomes
+        visible by one committed row, and what one purge deleted the next no longer finds.
+        Returns the rows logged now.
+        """
+        actions = exc.purge_actions(self.validated(), self.read("exclusions", last=True))
+        folder = f"purge-{uuid.uuid4().hex}"
+        exc.purge_log(actions, as_of).write.parquet(f"{self.path}/{folder}")
+        logged = self.spark.read.parquet(f"{self.path}/{folder}")
+        if not logged.isEmpty():
+            self.commit(q.batch_of(as_of), folder, "purges")
+        return logged
 
     def violations(self) -> DataFrame:
         """Every failure that no exclusion waives."""
@@ -93,12 +117,20 @@ def last_deliveries(first: DataFrame, later: DataFrame, as_of: str) -> DataFrame
 
     Only names and times are compared; contents are then fetched for the winners.
     """
-    columns = first.columns
-    files = first.select(*columns, F.lit(-1).cast("long").alias("delivery_id")).unionByName(
-        later.where(F.col("modification_time") <= F.lit(as_of).cast("timestamp_ntz")).select(*columns, "delivery_id"))
-    order = F.struct(F.col("delivery_id") >= 0, "modification_time", "delivery_id")
-    winners = files.groupBy("path").agg(F.max_by("delivery_id", order).alias("delivery_id"))
-    return files.join(winners, ["path", "delivery_id"], "left_semi").select(*columns)
+    return last_of_paths(deliveries(first, later), as_of)
+
+
+def deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
+    """All deliveries in one table; those that lay there at first have the number -1."""
+    return first.withColumn("delivery_id", F.lit(-1).cast("long")).unionByName(later.select(*first.columns, "delivery_id"))
+
+
+def last_of_paths(files: DataFrame, as_of: str) -> DataFrame:
+    """Of the deliveries until ``as_of`` the last one of each path, without its number."""
+    at_first = F.col("delivery_id") < 0
+    files = files.where(at_first | (F.col("modification_time") <= F.lit(as_of).cast("timestamp_ntz")))
+    winners = files.groupBy("path").agg(F.max_by("delivery_id", F.struct(~at_first, "modification_time", "delivery_id")).alias("delivery_id"))
+    return files.join(winners, ["path", "delivery_id"], "left_semi").drop("delivery_id")
 
 
 def upsert_rules(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -229,19 +261,25 @@ def run_day(fleet: Fleet, store: RunStore, arrivals: Arrivals, as_of: str, min_r
     store.commit(batch, folder)
 
 
-def run_recorded_days(spark: SparkSession, tables_dir: str, path: str,
-                      days: tuple[str, ...] = tuple(f"2024-04-{d:02} 06:00:00" for d in range(1, 7))) -> RunStore:
+#: Days for which deliveries, rule uploads and exclusion sheets are on record.
+RECORDED_DAYS = tuple(f"2024-04-{d:02} 06:00:00" for d in range(1, 7))
+
+
+def recorded_configuration(tables: Tables, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """The rule entries and exclusion sheets that came in for the run at ``as_of``."""
+    if as_of == RECORDED_DAYS[0]:
+        return tables.rule_entries, tables.exclusion_forms
+    return (tables.read("later_rules").where(F.col("upload_date") == as_of[:10]).drop("upload_date"),
+            tables.read("later_forms").where(F.col("export_date") == as_of[:10]).drop("export_date"))
+
+
+def run_recorded_days(spark: SparkSession, tables_dir: str, path: str, days: tuple[str, ...] = RECORDED_DAYS) -> RunStore:
     """Run every day for which deliveries, rule uploads and exclusion sheets are on record."""
     store, fleet = RunStore(spark, path), Fleet(spark, tables_dir, days[0])
     tables = fleet.tables
     for as_of in days:
         files = last_deliveries(tables.landing_files, tables.read("later_files"), as_of)
-        if as_of == days[0]:
-            entries, forms = tables.rule_entries, tables.exclusion_forms
-        else:
-            entries = tables.read("later_rules").where(F.col("upload_date") == as_of[:10]).drop("upload_date")
-            forms = tables.read("later_forms").where(F.col("export_date") == as_of[:10]).drop("export_date")
-        run_day(fleet, store, Arrivals(files, entries, forms), as_of)
+        run_day(fleet, store, Arrivals(files, *recorded_configuration(tables, as_of)), as_of)
     return store
 
 

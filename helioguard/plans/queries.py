@@ -450,7 +450,7 @@ def validation_run_of(f: Fleet, min_rows: int = 0, loaded: DataFrame | None = No
         F.max_by(F.struct("error_count", "alarm_count", "cadence", "exclusions_min"), "run_number").alias("_p"))
     cadence = met.sampling_cadence(f.plants, after.kept)
     batch = batch_of(f.as_of)
-    excluded = exc.excluded_samples_run(f.plants, combined, after.exclusions, batch)
+    excluded = exc.excluded_samples_run(f.plants, loaded, after.exclusions, batch)
     counts = combined.groupBy("plant_id").agg(F.count("*").alias("_rows"))
     kept = after.kept.groupBy("plant_id").agg(F.count("*").alias("_kept"))
     status = after.validation.groupBy("plant_id").agg(
@@ -485,14 +485,16 @@ def validation_run(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 
 def daily_notification_of(f: Fleet) -> DataFrame:
-    summary, intake, after, _ = validation_run_of(f)
+    summary, intake, *_ = validation_run_of(f)
+    summary = saved(summary)
     errors = intake.verdicts.where(F.col("kind").isNotNull()).groupBy("plant_id").agg(
         F.sort_array(F.collect_list(F.concat_ws(": ", "base_name", "kind"))).alias("file_errors"))
-    counts = met.violation_counts(f.plants, f.on_as_of_day(f.violations, "created_at"))
-    loads = met.load_counts(f.plants, f.on_as_of_day(f.validated, "created_at"),
-                            f.on_as_of_day(intake.inventory_after, "last_updated"))
+    counts = summary.select("plant_id", "error_violations", "alarm_violations",
+                            (F.col("rows_success") + F.col("rows_waived")).alias("validated_rows"))
+    days = (f.on_as_of_day(intake.inventory_after, "last_updated").groupBy("plant_id")
+            .agg(F.count("*").alias("inventory_days")))
     coverage = met.annual_coverage(f.plants, intake.inventory_after.drop("last_updated"), f.as_of)
-    return rep.daily_notification(cat.plant_registry(f.plants), counts, loads, coverage, errors,
+    return rep.daily_notification(cat.plant_registry(f.plants), counts, days, coverage, errors,
                                   summary.select("plant_id", "run_status"))
 
 

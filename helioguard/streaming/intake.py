@@ -1,4 +1,4 @@
-"""File intake and the daily run as a stream over the landing folders.
+"""File intake as a stream over the landing folders.
 
 Landed files arrive as rows (path, plant, time, length, content).  Each
 micro-batch judges its files against the ledger as it stands (the stored
@@ -87,15 +87,3 @@ def stored_ledger(spark: SparkSession, fleet: Fleet, store: str) -> DataFrame:
 def stored_inventory(spark: SparkSession, fleet: Fleet, store: str) -> DataFrame:
     partials = read_table(spark, store, "inventory_partials", PARTIAL)
     return inv.merge_inventory(fleet.inventory, partials.drop("last_updated"), fleet.as_of)
-
-
-def incremental_validation(spark: SparkSession, fleet: Fleet, source_dir: str, store: str, min_rows: int = 0,
-                           max_files: int = 1) -> DataFrame:
-    """The daily run fed by a file stream: every arrival between two runs is
-    loaded once, then the run summary is computed over stored and new rows."""
-    from helioguard.plans.queries import validation_run_of
-
-    intake_stream(spark, fleet, source_dir, store, min_rows, max_files)
-    summary, *_ = validation_run_of(fleet, min_rows, loaded=stored_rows(spark, fleet, store),
-                                    verdicts=stored_verdicts(spark, store))
-    return summary

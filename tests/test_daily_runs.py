@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from helioguard.operators import exclusions as exc
 from helioguard.plans import daily
 
 DAYS = ("2024-04-01 06:00:00", "2024-04-02 06:00:00")
@@ -43,6 +44,17 @@ def test_repeating_a_day_changes_nothing(spark, sf0001, store):
     assert daily.run_recorded_days(spark, sf0001, store.path, DAYS).commits() == before
 
 
+def test_a_purge_deletes_marked_samples_once(spark, sf0001, store):
+    before = store.validated().select("raw_id", "plant_id", "ts")
+    wanted = exc.purge_actions(before, store.read("exclusions", last=True)).where("action = 'TO_DELETE'").select("raw_id", "form_timestamp").collect()
+    kept = {r.raw_id for r in before.collect()} - {r.raw_id for r in wanted}
+    logged = store.purge(DAYS[1])
+    assert wanted and sorted(map(tuple, logged.select("raw_id", "form_timestamp").collect())) == sorted(map(tuple, wanted))
+    reopened = daily.RunStore(spark, store.path)
+    assert {r.raw_id for r in reopened.validated().collect()} == kept
+    assert reopened.purge(DAYS[1]).count() == 0 and reopened.purge_log().count() == len(wanted)
+
+
 def test_stored_rules_keep_their_ids_and_are_never_dropped(spark):
     columns = ("plant_id string, column_pattern string, rule_type string, rule_id int, min_value decimal(26,13), "
                "max_value decimal(26,13), allowed_values array<decimal(26,13)>, error_message string, is_active boolean, version int")
