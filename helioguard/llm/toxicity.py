@@ -104,10 +104,9 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(heard @ self.weights + self.offset, -30, 30))))
 
 
-def _fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
+def _fit(numbers: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train by gradient descent; word vectors start from each word's log-odds of toxic texts."""
     model, rng = ToxicityModel.empty(seed), np.random.default_rng(seed)
-    numbers = list(word_numbers(pa.array(texts, pa.string())))
     seen = np.ones((2, BUCKETS), np.float32)
     for ids, label in zip(numbers, toxic):
         seen[int(label), np.unique(ids)] += 1
@@ -125,7 +124,7 @@ def _fit(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
         return rate * gradient / np.sqrt(squares[name])
 
     for _ in range(EPOCHS):
-        order = rng.permutation(len(texts))
+        order = rng.permutation(len(numbers))
         for at in range(0, len(order), BATCH):
             rows = order[at:at + BATCH]
             own = [numbers[i] for i in rows]
@@ -170,15 +169,16 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, rows: int = TRAININ
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).limit(2 * rows)
     sample = list({r.text: r for r in chosen.toLocalIterator()}.values())
     sample.sort(key=lambda r: crc32(r.text.encode()))
-    toxic = np.array([r.toxic for r in sample], float)
+    toxic, langs = np.array([r.toxic for r in sample], float), np.array([r.lang or "" for r in sample])
+    numbers = list(word_numbers(pa.array([r.text for r in sample], pa.string())))
+    del sample  # from here on only numbers are held
     if not 0 < toxic.sum() < len(toxic):
         model = ToxicityModel.empty()
         model.offset = -30.0 if not toxic.sum() else 30.0
         return model
-    held = np.arange(len(sample)) % 5 == 0
-    model = _fit([r.text for r, h in zip(sample, held) if not h], toxic[~held])
-    scores = np.array([model.score(ids) for ids in word_numbers(pa.array([r.text for r, h in zip(sample, held) if h], pa.string()))])
-    langs = np.array([r.lang or "" for r in sample])[held]
+    held = np.arange(len(numbers)) % 5 == 0
+    model = _fit([ids for ids, h in zip(numbers, held) if not h], toxic[~held])
+    scores, langs = np.array([model.score(ids) for ids, h in zip(numbers, held) if h]), langs[held]
     if toxic[held].sum():
         model.threshold = _threshold(scores, toxic[held])
         model.thresholds = {str(lang): _threshold(scores[langs == lang], toxic[held][langs == lang])
