@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,13 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# A single card number, whatever stands beside it and whether its check digit is right or not.
+ONE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])")
+AT = re.compile(r"@|[(\[]at[)\]]")
+
+# An address has at most 64 characters before its at sign and 255 after it.
+BEFORE, AFTER = re.compile(r"\S{0,64}\Z"), re.compile(r"\S{0,255}")
+
 
 def luhn(digits: str) -> bool:
     """Whether the last digit is right for the ones before it."""
@@ -55,14 +62,16 @@ def pattern_spans(text: str) -> list[Span]:
 # space, and everything else.
 SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 CLASSES = len(SIGNS) + 6
-_CLASS_OF = np.full(128, len(SIGNS) + 5)
+_CLASS_OF = np.full(128, len(SIGNS) + 5, np.uint8)
 for _n in range(128):
     _c = chr(_n)
     _CLASS_OF[_n] = (SIGNS.index(_c) if _c in SIGNS else len(SIGNS) + (
         0 if _c.isdigit() else 1 if _c in "abcdef" else 2 if _c.islower() else 3 if _c.isupper() else 4 if _c.isspace() else 5))
 
-# Width of a window, and the distance from one to the next.
-WINDOW, STRIDE = 96, 48
+# Windows overlap by half.  A character's scores count more the nearer it is to a window's middle.
+STRIDE = 48
+WINDOW = 2 * STRIDE
+MIDDLE = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]) + 1.0
 HIDDEN = 16
 TAGS = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 
@@ -71,7 +80,10 @@ TRAINING_ROWS = 3_000
 TRAINING_WINDOWS = 40  # of each text, drawn from all of it
 STEPS, BATCH = 250, 48
 
-TRIGGER = re.compile(r"[0-9@]")
+TRIGGER = re.compile(r"[0-9@]|[(\[]at[)\]]")
+
+# Windows that are scored together.
+SCORED = 512
 
 
 def char_classes(text: str) -> np.ndarray:
@@ -184,57 +196,136 @@ class Tagger:
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 self.p[k] = self.p[k] - 0.03 * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
 
-    def decode(self, windows: np.ndarray) -> np.ndarray:
-        """Most likely tags of every window (rows, time)."""
-        scores, move = self._scores(windows.T)[0], self.p["move"] + self.barred
-        best, came = scores[0] + self.barred[0], []
+    def window_scores(self, windows: np.ndarray) -> np.ndarray:
+        """Scores of every tag for the characters of ``windows`` (rows, time)."""
+        return np.concatenate([self._scores(windows[at:at + SCORED].T)[0].transpose(1, 0, 2)
+                               for at in range(0, len(windows), SCORED)])
+
+    def best_paths(self, scores: np.ndarray) -> np.ndarray:
+        """Most likely tags (rows, time) under scores of (time, rows, tags)."""
+        move = self.p["move"] + self.barred
+        best, came = scores[0] + self.barred[0], np.zeros(scores.shape, np.int8)
         for t in range(1, len(scores)):
             ways = best[:, :, None] + move
-            came.append(ways.argmax(axis=1))
+            came[t] = ways.argmax(axis=1)
             best = ways.max(axis=1) + scores[t]
-        tags, rows = [best.argmax(axis=1)], np.arange(len(windows))
-        for way in reversed(came):
-            tags.append(way[rows, tags[-1]])
-        return np.array(tags[::-1]).T
-
-
-def _cut(classes: np.ndarray, starts: list[int], fill: int) -> np.ndarray:
-    padded = np.concatenate([classes, np.full(WINDOW, fill)])
-    return np.array([padded[s:s + WINDOW] for s in starts], dtype=np.int64).reshape(-1, WINDOW)
+        tags, rows = np.zeros(scores.shape[:2], np.int8), np.arange(scores.shape[1])
+        tags[-1] = best.argmax(axis=1)
+        for t in range(len(scores) - 1, 0, -1):
+            tags[t - 1] = came[t, rows, tags[t]]
+        return tags.T
+
+
+def _cut(values: np.ndarray, starts: Sequence[int], fill: int) -> np.ndarray:
+    padded = np.concatenate([values, np.full(WINDOW, fill, values.dtype)])
+    return np.array([padded[s:s + WINDOW] for s in starts], dtype=values.dtype).reshape(-1, WINDOW)
+
+
+def _joined(scores: np.ndarray) -> np.ndarray:
+    """One score for each character of a stretch of windows: the weighted mean where two overlap."""
+    total, weight = np.zeros((len(scores) + 1, STRIDE, TAGS)), np.zeros((len(scores) + 1, STRIDE, 1))
+    halves = (scores * MIDDLE[:, None]).reshape(-1, 2, STRIDE, TAGS)
+    for half, rows in enumerate((slice(None, -1), slice(1, None))):
+        total[rows] += halves[:, half]
+        weight[rows] += MIDDLE.reshape(2, STRIDE, 1)[half]
+    return (total / weight).reshape(-1, TAGS)
+
+
+def _stretches(text: str) -> list[tuple[int, int]]:
+    """Start and number of windows of every stretch of windows that overlap."""
+    found: list[tuple[int, int]] = []
+    for start in window_starts(text):
+        if found and start == found[-1][0] + found[-1][1] * STRIDE:
+            found[-1] = (found[-1][0], found[-1][1] + 1)
+        else:
+            found.append((start, 1))
+    return found
+
+
+def plausible(piece: str, kind: int) -> bool:
+    """Whether what the tagger marked can be of its kind: an at sign in some form, or the right digits."""
+    numbers = re.findall("[0-9]+", piece)
+    digits = "".join(numbers)
+    if kind == 0:
+        return AT.search(piece, 1, len(piece) - 3) is not None
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    return 14 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 10 <= len(digits) <= 15
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text.
 
-    Overlapping windows are decoded on their own.  Then each character takes the tag of the
-    window in whose middle half it lies, and spans are read from the joined tags.
+    The scores of overlapping windows are joined, and each stretch of them is decoded as one path, so
+    a span is never cut where a window ends.  One that reaches an end of its stretch goes on to
+    the end of the word.  Spans don't overlap.
     """
-    places = [(n, s) for n, text in enumerate(texts) for s in window_starts(text)]
-    found: list[dict[int, int]] = [{} for _ in texts]
-    classes = {n: char_classes(texts[n]) for n, _ in places}
-    for at in range(0, len(places), 2048):
-        part = places[at:at + 2048]
-        tags = tagger.decode(np.concatenate([_cut(classes[n], [s], CLASSES - 2) for n, s in part]))
-        for (n, s), own in zip(part, tags):
-            middle = (0 if s == 0 else STRIDE // 2, STRIDE // 2 + STRIDE)
-            for i in np.flatnonzero(own):
-                if middle[0] <= i < middle[1] and s + i < len(texts[n]):
-                    found[n][s + int(i)] = int(own[i])
-    spans = []
-    for text, tags in zip(texts, found):
-        own: list[Span] = []
-        for i in sorted(tags):
-            kind = (tags[i] - 1) // 2
-            if own and own[-1][1] == i and own[-1][2] == kind and tags[i] % 2 == 0:
-                own[-1] = (own[-1][0], i + 1, kind)
-            else:
-                own.append((i, i + 1, kind))
-        spans.append([s for s in own if s[1] - s[0] >= 7 and TRIGGER.search(text, s[0], s[1])])
-    return spans
+    spans: list[list[Span]] = [[] for _ in texts]
+    places = sorted(((count, n, start) for n, text in enumerate(texts) for start, count in _stretches(text)))
+    classes = {n: char_classes(texts[n]) for _, n, _ in places}
+    while places:
+        # Stretches of about the same length go together; a very long one goes alone.
+        size = max(SCORED // places[-1][0], 1)
+        places, part = places[:-size], places[-size:]
+        windows = [_cut(classes[n][start:start + (count + 1) * STRIDE], range(0, count * STRIDE, STRIDE), CLASSES - 2)
+                   for count, n, start in part]
+        scored = np.split(tagger.window_scores(np.concatenate(windows)), np.cumsum([count for count, _, _ in part])[:-1])
+        scores = np.full(((part[-1][0] + 1) * STRIDE, len(part), TAGS), -1e4)
+        scores[:, :, 0] = 0  # outside, after the end of a stretch
+        for row, own in enumerate(scored):
+            scores[:(len(own) + 1) * STRIDE, row] = _joined(own)
+        for (count, n, start), tags in zip(part, tagger.best_paths(scores)):
+            for first in np.flatnonzero(tags % 2):
+                inside = tags[first + 1:] == tags[first] + 1
+                end = first + 1 + (len(inside) if inside.all() else int(inside.argmin()))
+                spans[n].append(_whole(texts[n], start, start + (count + 1) * STRIDE, start + int(first), start + int(end), int(tags[first]) // 2))
+    return [_apart([s for s in sorted(own) if plausible(text[s[0]:s[1]], s[2])]) for text, own in zip(texts, spans)]
+
+
+def _whole(text: str, low: int, high: int, start: int, end: int, kind: int) -> Span:
+    """A span of the stretch from ``low`` to ``high``, with the rest of a word that goes on beyond it."""
+    if start == low:
+        start = max(low - 64, 0) + BEFORE.search(text[max(low - 64, 0):low]).start()
+    return start, AFTER.match(text, high).end() if end == high < len(text) else min(end, len(text)), kind
+
+
+def _apart(spans: list[Span]) -> list[Span]:
+    """Spans without those that overlap an earlier one."""
+    kept: list[Span] = []
+    for span in spans:
+        if not kept or span[0] >= kept[-1][1]:
+            kept.append(span)
+    return kept
+
+
+def disguise(piece: str, kind: int, rng: random.Random) -> str:
+    """Personal data written in a way that the patterns miss, as people do to hide it or by habit."""
+    if kind == 0:
+        return piece.replace("@", rng.choice(["(at)", " (at) ", "[at]", " [at] "]))
+    if kind == 1:
+        return piece.replace(".", rng.choice(["[.]", "(.)"]))
+    if kind == 2:
+        digits = re.sub("[^0-9]", "", piece)
+        return rng.choice([".", "/", " - "]).join(digits[at:at + 4] for at in range(0, len(digits), 4))
+    return rng.choice(["", "00"]) + piece[1:]
+
+
+def labelled_text(text: str, rng: random.Random | None = None) -> tuple[str, np.ndarray]:
+    """A text with the tag of every character; with ``rng``, its personal data is disguised."""
+    cards = [(*m.span(), 2) for m in ONE_CARD.finditer(text)]
+    parts, tags, at = [], [], 0
+    for start, end, kind in sorted(pattern_spans(text) + cards):
+        if start >= at:
+            piece = disguise(text[start:end], kind, rng) if rng else text[start:end]
+            parts += [text[at:start], piece]
+            tags += [np.zeros(start - at, np.int8), np.full(len(piece), 2 + 2 * kind, np.int8)]
+            tags[-1][0] -= 1
+            at = end
+    return "".join(parts) + text[at:], np.concatenate([*tags, np.zeros(len(text) - at, np.int8)])
 
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Tagger:
-    """Fit a tagger on texts in which the patterns mark personal data.
+    """Fit a tagger on texts in which the patterns mark personal data, as they are and disguised.
 
     About ``rows`` different texts with a digit or an at sign are read, chosen by their hash.
     """
@@ -244,15 +335,13 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Tagger:
     sample = sorted(r.text for r in chosen.toLocalIterator())
     windows, tags = [], []
     for text in sample:
-        marks = np.zeros(len(text) + WINDOW, np.int64)
-        for start, end, kind in pattern_spans(text):
-            if not marks[start:end].any():
-                marks[start:end] = 2 + 2 * kind
-                marks[start] = 1 + 2 * kind
-        starts = [s for s in window_starts(text) if marks[s] % 2 or not marks[s]]  # none begins inside a span
-        starts = random.Random(len(text)).sample(starts, min(len(starts), TRAINING_WINDOWS))
-        windows.append(_cut(char_classes(text), starts, CLASSES - 2))
-        tags.append(np.array([marks[s:s + WINDOW] for s in starts], dtype=np.int64).reshape(-1, WINDOW))
+        rng = random.Random(len(text))
+        plain = labelled_text(text)
+        for written, marks in [plain, labelled_text(text, rng)] if plain[1].any() else [plain]:
+            starts = window_starts(written)
+            starts = rng.sample(starts, min(len(starts), TRAINING_WINDOWS))
+            windows.append(_cut(char_classes(written), starts, CLASSES - 2))
+            tags.append(_cut(marks, starts, 0))
     tagger = Tagger()
     if sum(map(len, windows)):
         tagger.fit(np.concatenate(windows), np.concatenate(tags))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -117,3 +118,55 @@ def test_word_chances_sum_all_cuts_into_pieces():
     words = ["".join(rng.choices("abc", k=n)) for n in (1, 2, 5, 13, 31, 32, 33, 40, 64, 65, 90)]
     assert np.allclose(model.log_chances(words), np.log([chance(w) for w in words]))
     assert np.isfinite(model.log_chances(["c" * 5000])).all()
+
+
+def test_best_path_beats_every_other():
+    tagger = pii.Tagger()
+    tagger.p["move"] = np.random.default_rng(2).normal(0, 1, (pii.TAGS, pii.TAGS))
+    scores = np.random.default_rng(3).normal(0, 2, (4, 3, pii.TAGS))
+    move = tagger.p["move"] + tagger.barred
+
+    def worth(path, row):
+        return tagger.barred[0][path[0]] + sum(scores[t, row, tag] for t, tag in enumerate(path)) + sum(move[a, b] for a, b in pairwise(path))
+
+    for row, found in enumerate(tagger.best_paths(scores)):
+        assert tuple(found) == max(product(range(pii.TAGS), repeat=4), key=lambda path: worth(path, row))
+
+
+def test_spans_are_whole_wherever_windows_end():
+    class Marker(pii.Tagger):
+        """Marks every character but spaces as part of an address."""
+
+        def window_scores(self, windows):
+            space = windows == pii.CLASSES - 2
+            scores = np.zeros((*windows.shape, pii.TAGS))
+            scores[..., 0], scores[..., 1], scores[..., 2] = 5 * space, 4 * ~space, 5 * ~space
+            return scores
+
+    for before in (0, 1, 47, 48, 95, 96, 200):
+        for name, host in ((3, 5), (60, 20), (20, 240)):
+            address = "n" * name + "@" + "m" * host
+            texts = [" " * before + address + " then more", "", "1 " * 5000 + address]
+            found = pii.tagged_spans(texts, Marker())
+            assert [[t[s:e] for s, e, _ in own] for t, own in zip(texts, found)] == [[address], [], [address]]
+
+
+def test_tagger_finds_data_that_patterns_miss(spark):
+    # Addresses and numbers made up for the test.
+    rng = random.Random(8)
+
+    def card():
+        digits = "".join(rng.choices("0123456789", k=15))
+        return next(digits + d for d in "0123456789" if pii.luhn(digits + d))
+
+    def text(n):
+        parts = [f"{rng.choice(['ana', 'bob', 'eva'])}{n}@mail.example.com", f"10.0.{n % 256}.{rng.randrange(256)}", card(),
+                 f"{card()} {card()}", f"+1 ({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}", f"{rng.randrange(3000)} notes"]
+        return " ".join(f"{rng.choice(['or', 'with', 'in', 'from'])} {part}" for part in rng.sample(parts, 6))
+
+    tagger = pii.train(spark.createDataFrame([(text(n),) for n in range(400)], "text string"))
+    one, two = card(), card()
+    hidden = {f"note 7 from eva9(at)mail.example.com with {one} {two} in 1999": ["eva9(at)mail.example.com", one, two],
+              "note 8 from nobody with 1234 or 56 in 2001": []}
+    assert all(not pii.pattern_spans(t) for t in hidden)
+    assert [[t[s:e] for s, e, _ in own] for t, own in zip(hidden, pii.tagged_spans(list(hidden), tagger))] == list(hidden.values())
