@@ -25,7 +25,7 @@ NOTICES = {
 NAMES = {"apache": "Apache License", "gpl": "General Public License", "mpl": "Mozilla Public License",
          "cc-by": "CC BY 4.0", "cc-by-sa": "CC BY-SA 4.0", "cc-by-nc": "CC BY-NC 4.0"}
 
-# Share of a notice's word pairs that must be found, and how far words may have shifted.
+# Share of a notice's word pairs that must be found, and how far its words may have shifted in all.
 LEAST_SHARE = 0.85
 SHIFT = 2
 
@@ -56,8 +56,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     Hashes of all rolling word pairs are joined to the templates' pairs.  Each match votes
     for the diagonal (place in the text minus place in the template) on which it lies.  A
-    phrase stands where every pair of it voted for one diagonal.  For a notice, diagonals at
-    most SHIFT words apart are merged, which allows for inserted or lost words; it counts if
+    phrase stands where every pair of it voted for one diagonal.  For a notice, neighbouring
+    diagonals are merged as long as all lie within SHIFT words, which allows for so many inserted
+    or lost words and keeps the rest in order; it counts if
     ``least_share`` of its pairs are found, or if all but those of one changed word are, more
     than half of them and the whole name of the license among them.  Every vote compares the words themselves.
 
@@ -87,12 +88,13 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     keys = ["row", "doc_id", "n_words", "template", "label", "exact", "pairs", "name_pairs"]
     diagonals = votes.groupBy(*keys, "diagonal").agg(
         F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("named"), F.col("place"))).alias("named"))
-    in_order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.when(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT), 1).otherwise(0)
-    spans = (diagonals.withColumn("apart", apart).withColumn("span", F.sum("apart").over(in_order))
-             .groupBy(*keys, "span").agg(F.min("diagonal").alias("start"),
-                                         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-                                         F.size(F.array_distinct(F.flatten(F.collect_list("named")))).alias("named"))
+    near = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, SHIFT)
+
+    def counted(places: str) -> Column:
+        """Different places of a template on one diagonal, or for notices on the next ones too."""
+        return F.when(F.col("exact"), F.size(places)).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list(places).over(near)))))
+
+    spans = (diagonals.withColumns({"found": counted("places"), "named": counted("named")})
              .withColumn("share", F.col("found") / F.col("pairs")))
     phrase = F.col("exact") & (F.col("found") == F.col("pairs"))
     one_changed = ((F.col("found") >= F.col("pairs") - CHANGED_PAIRS) & (F.col("share") > 0.5)
@@ -104,7 +106,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     return spans.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"), F.count(F.when(phrase, 1)).alias("n_base"),
-        F.min(F.when(phrase, F.col("start"))).cast("long").alias("first_word"),
-        F.max(F.when(phrase, F.col("start"))).cast("long").alias("last_word"),
+        F.min(F.when(phrase, F.col("diagonal"))).cast("long").alias("first_word"),
+        F.max(F.when(phrase, F.col("diagonal"))).cast("long").alias("last_word"),
         names(phrase).alias("base_labels"), names(phrase | notice).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row")

@@ -74,6 +74,13 @@ def test_changed_notice_is_found(spark):
     assert (row.labels, row.n_base) == ("bsd", 0) and row.score < 1
 
 
+def test_scattered_words_are_no_notice(spark):
+    # Made up for the test: every two words of a notice, with another word after them.
+    notice = words("Redistribution and use in source and binary forms, with or without modification, are permitted")
+    text = " ".join(f"{a} {b} then" for a, b in zip(notice, notice[1:]))
+    assert licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == ""
+
+
 def test_one_changed_word_leaves_a_short_notice_but_not_another_license(spark):
     # Notices made up for the test: each has a word changed, the last two in the name of the license.
     texts = {"Licensed under our Apache License, Version 2.0": "apache", "Licensed with CC BY 4.0": "cc-by",
