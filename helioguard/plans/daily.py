@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioguard.functions.timeparse import yyyymmdd
-from helioguard.operators import dedup, exclusions as exc, history as hist, metrics as met, rules as rl, validation as val
+from helioguard.operators import dedup, exclusions as exc, history as hist, inventory as inv, metrics as met, reports as rep
+from helioguard.operators import rules as rl, validation as val
+from helioguard.operators.report_files import write_report
 from helioguard.plans import queries as q
 from helioguard.plans.fleet import Fleet, Intake, saved
 from helioguard.session import work_folder
@@ -38,6 +40,7 @@ class RunStore:
 
     ``samples`` holds every validated sample with its status and failures, and once per run
     those still pending; ``duplicates``, ``ledger`` and ``snapshots`` what each run added;
+    ``rejected_files`` and ``rejected_rules`` hold what each run refused;
     ``rules``, ``exclusions`` and ``latest`` (each plant's latest sample times) the state after it.
     """
 
@@ -71,9 +74,9 @@ class RunStore:
         row.coalesce(1).write.mode("append").parquet(f"{self.path}/{log}")
         self._commits = None
 
-    def validated(self) -> DataFrame:
-        """Samples that passed or whose failures were all waived, without those that a purge deleted."""
-        rows = self.read("samples").where(F.col("status").isin("success", "waived")).drop("failures", "ghi_count")
+    def validated(self, last: bool = False) -> DataFrame:
+        """Samples, of all runs or the last, that passed or had all failures waived, without those that a purge deleted."""
+        rows = self.read("samples", last).where(F.col("status").isin("success", "waived")).drop("failures", "ghi_count")
         log = self.purge_log()
         return rows if log is None else exc.purge_validated(rows, log)
 
@@ -98,6 +101,25 @@ class RunStore:
             self.commit(q.batch_of(as_of), folder, "purges")
         return logged
 
+    def write_reports(self) -> list[str]:
+        """Write the last run's report files for every plant that isn't inactive; returns their paths.
+
+        They lie in the run's folder, as ``reports/<plant_id>/reporte_<report>_<day>.csv``: samples
+        validated, violations, exclusions in force and days without data.  Empty reports have no file.
+        """
+        batch, folder = self.commits()[-1]
+        as_of = f"{batch // 10000}-{batch // 100 % 100:02}-{batch % 100:02} 00:00:00"
+        samples, validated = self.read("samples", last=True), self.validated(last=True)
+        reports = {
+            "validados": (rep.validated_report(validated, val.sensor_columns(validated)), "ts"),
+            "errores": (rep.error_report(val.violation_log(samples, as_of), self.read("rules", last=True)), "ts"),
+            "exclusiones": (exc.exclusions_report(self.read("exclusions", last=True)), "fecha_formulario"),
+            "dias_faltantes": (inv.missing_days(inv.daily_inventory(self.read("samples")), as_of), "missing_date"),
+        }
+        working = self.read("snapshots", last=True).where(F.col("status") != hist.INACTIVE).select("plant_id")
+        return [path for name, (rows, time) in reports.items() for path in write_report(
+            rows.join(working, "plant_id", "left_semi"), time, f"{self.path}/{folder}/reports", f"reporte_{name}_{batch}")]
+
     def violations(self) -> DataFrame:
         """Every failure that no exclusion waives."""
         return val.exploded_failures(self.read("samples")).where(~F.col("waived")).drop("waived")
@@ -219,6 +241,8 @@ def run_day(fleet: Fleet, store: RunStore, arrivals: Arrivals, as_of: str, min_r
 
     intake = Intake(fleet, min_rows, arrivals.files, ledger)
     verdicts = saved(intake.verdicts)
+    write(verdicts.where(F.col("kind").isNotNull()).select("plant_id", "base_name", "kind"), "rejected_files")
+    write(rl.rejected_rule_entries(arrivals.rule_entries), "rejected_rules")
     columns = fleet.readings.columns
     loaded = saved(landing.raw_load(intake.parsed, verdicts, intake.layouts, known_ids, fleet.sensors, as_of)
                    .select(*columns))

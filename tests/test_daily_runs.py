@@ -6,7 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from helioguard.operators import exclusions as exc
+from helioguard.operators import exclusions as exc, validation as val
+from helioguard.operators.history import INACTIVE
+from helioguard.operators.report_files import write_report
 from helioguard.plans import daily
 
 DAYS = ("2024-04-01 06:00:00", "2024-04-02 06:00:00")
@@ -55,6 +57,33 @@ def test_a_purge_deletes_marked_samples_once(spark, sf0001, store):
     assert reopened.purge(DAYS[1]).count() == 0 and reopened.purge_log().count() == len(wanted)
 
 
+def test_every_plant_has_its_named_report_files(spark, store):
+    def read(path):
+        return spark.read.option("header", True).option("sep", ";").csv(path)
+
+    paths = store.write_reports()
+    assert len(set(paths)) == len(paths) and store.write_reports() == paths
+    rows = {tuple(p.rsplit("/", 2)[1:]): read(p).count() for p in paths}
+    idle = {r.plant_id for r in store.read("snapshots", last=True).where(F.col("status") == INACTIVE).collect()}
+    for report, table in (("validados", store.validated(last=True)),
+                          ("errores", val.violation_log(store.read("samples", last=True), DAYS[1]))):
+        expected = {r.plant_id: r["count"] for r in table.groupBy("plant_id").count().collect() if r.plant_id not in idle}
+        assert expected and expected == {p: n for (p, name), n in rows.items() if name == f"reporte_{report}_20240402.csv"}
+
+
+def test_a_long_report_has_a_file_for_each_day(spark, tmp_path):
+    # Made-up rows: one plant has more than fit into a file.
+    report = spark.sql("SELECT p AS plant_id, CAST(t AS timestamp_ntz) AS ts, CAST(v AS decimal(9,2)) AS kw FROM VALUES "
+                       "('long one', '2024-01-02 10:00:00', 2.5), ('long one', '2024-01-01 09:00:00', 1.5), "
+                       "('long one', '2024-01-01 08:00:00', NULL), ('short', '2024-01-01 08:00:00', 4) AS t(p, t, v)")
+    found = [p.split(f"{tmp_path}/")[1] for p in write_report(report, "ts", str(tmp_path), "r", rows_per_file=2)]
+    assert found == ["long one/r_20240101.csv", "long one/r_20240102.csv", "short/r.csv"]
+    assert (tmp_path / found[0]).read_text().splitlines() == [
+        "plant_id;ts;kw", "long one;2024-01-01 08:00:00.000000;", "long one;2024-01-01 09:00:00.000000;1,50"]
+    assert write_report(report.limit(0), "ts", str(tmp_path), "none") == []
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["long one", "short"]
+
+
 def test_stored_rules_keep_their_ids_and_are_never_dropped(spark):
     columns = ("plant_id string, column_pattern string, rule_type string, rule_id int, min_value decimal(26,13), "
                "max_value decimal(26,13), allowed_values array<decimal(26,13)>, error_message string, is_active boolean, version int")
