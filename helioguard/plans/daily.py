@@ -127,9 +127,12 @@ class RunStore:
 
 @dataclass
 class Arrivals:
-    """What one run finds: files in the landing folders, the day's rule entries and exclusion sheets."""
+    """What one run finds: landed files, the day's rule entries and exclusion sheets.
 
-    files: DataFrame
+    ``files`` is a table that holds the files, or the path of a folder with one folder for each plant.
+    """
+
+    files: DataFrame | str
     rule_entries: DataFrame
     exclusion_forms: DataFrame
 

@@ -18,7 +18,7 @@ from helioguard.operators import catalog as cat
 from helioguard.operators import inventory as inv
 from helioguard.operators import dedup, exclusions as exc, rules as rl, validation as val
 from helioguard.session import work_folder
-from helioguard.sources import landing
+from helioguard.sources import folders, landing
 from helioguard.sources.tables import Tables
 
 
@@ -128,13 +128,17 @@ class Fleet:
 
 
 class Intake:
-    """Derived tables of one load of landed files into a fleet's store."""
+    """Derived tables of one load of landed files into a fleet's store.
 
-    def __init__(self, fleet: Fleet, min_rows: int = 0, landing: DataFrame | None = None,
+    ``landing`` is a table that holds the files, or the path of the folder in which they lie.
+    """
+
+    def __init__(self, fleet: Fleet, min_rows: int = 0, landing: DataFrame | str | None = None,
                  ledger: DataFrame | None = None):
         self.fleet = fleet
         self.min_rows = min_rows
-        self._landing = landing
+        self.folder = landing if isinstance(landing, str) else None
+        self._landing = folders.landed_files(fleet.spark, landing) if self.folder else landing
         self._ledger = ledger
 
     @property
@@ -152,10 +156,21 @@ class Intake:
     @cached_property
     def dialects(self) -> DataFrame:
         widths = landing.layout_widths(self.fleet.tables.plant_sensors)
+        if self.folder:
+            files = self.landing.join(self.new.where("is_new").select("path", "base_name"), "path")
+            return saved(folders.line_dialects(self.lines, files, widths))
         return landing.csv_dialects(self.landing, self.new, widths)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Lines of the folder's new files; files that were loaded before are not opened."""
+        paths = [row.path for row in self.new.where("is_new").select("path").collect()]
+        return saved(folders.read_lines(self.fleet.spark, self.folder, paths))
+
     @cached_property
     def text_rows(self) -> DataFrame:
+        if self.folder:
+            return folders.line_rows(self.lines, self.dialects)
         return landing.text_rows(self.dialects)
 
     @cached_property

@@ -61,11 +61,23 @@ def sniff_dialects(files: DataFrame, widths: DataFrame, keep: Sequence[str] = ()
     more commas than semicolons, else ``;``, unless only the other one gives
     the layout's width.
     """
-    files = join_dimension(files, widths, ["plant_id"], "left")
     valid = F.is_valid_utf8(F.col("content").cast("string"))
-    text = F.when(valid, F.decode("content", "UTF-8")).otherwise(F.decode("content", "ISO-8859-1"))
-    text = F.regexp_replace(text, "^\ufeff", "")
-    header = F.regexp_extract(text, r"^([^\r\n]*)", 1)
+    unreadable = (F.length("content") == 0) | F.col("content").cast("string").contains("\u0000")
+    return choose_separators(files.select(
+        *keep, "path", "plant_id", "base_name", "modification_time", valid.alias("valid"),
+        decoded(F.col("content"), valid).alias("text"), unreadable.alias("unreadable")), widths, [*keep, "text"])
+
+
+def decoded(content: Column, utf8: Column) -> Column:
+    """Bytes as text, UTF-8 or else ISO-8859-1, without a byte-order mark."""
+    text = F.when(utf8, F.decode(content, "UTF-8")).otherwise(F.decode(content, "ISO-8859-1"))
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
+def choose_separators(files: DataFrame, widths: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Separator and field count of the header that begins each file's ``text``; ``keep`` is passed on."""
+    files = join_dimension(files, widths, ["plant_id"], "left")
+    header = F.regexp_extract("text", r"^([^\r\n]*)", 1)
     n_comma, n_semi = F.size(F.split(header, ",", -1)), F.size(F.split(header, ";", -1))
     first = F.when(n_comma > n_semi, F.lit(",")).otherwise(F.lit(";"))
     width = F.coalesce(F.col("width"), F.lit(0))
@@ -73,15 +85,13 @@ def sniff_dialects(files: DataFrame, widths: DataFrame, keep: Sequence[str] = ()
     n_other = F.when(first == ",", n_semi).otherwise(n_comma)
     sep = F.when((n_first < width) & (n_other >= width), F.when(first == ",", F.lit(";")).otherwise(F.lit(",")))\
         .otherwise(first)
-    unreadable = (F.length("content") == 0) | F.col("content").cast("string").contains("\u0000")
     return files.select(
-        *keep, "path", "plant_id", "base_name", "modification_time",
-        F.when(valid, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
+        "path", "plant_id", "base_name", "modification_time",
+        F.when(F.col("valid"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("encoding"),
         sep.alias("separator"),
         width.cast("int").alias("width"),
         F.when(sep == ",", n_comma).otherwise(n_semi).cast("int").alias("header_fields"),
-        unreadable.alias("unreadable"),
-        text.alias("text"),
+        "unreadable", *keep,
     )
 
 
@@ -91,21 +101,25 @@ def readable(dialects: DataFrame) -> DataFrame:
 
 
 def text_rows(dialects: DataFrame) -> DataFrame:
-    """Non-blank lines after the header, split by the file's separator.
-
-    ``fields`` holds the positions 1 … width-1 of the layout: surplus fields
-    are cut and missing trailing ones are NULL; texts are kept as written.
-    """
+    """Non-blank lines after the header, split by the file's separator."""
     lines = readable(dialects).select(
         "path", "plant_id", "base_name", "modification_time", "separator", "width",
         F.posexplode(F.split("text", "\n", -1)).alias("_pos", "_line"))
     line = F.regexp_replace("_line", "\r$", "")
     body = lines.where((F.col("_pos") >= 1) & (trim_space(line) != "")).withColumn("_line", line)
+    return split_fields(body.withColumn("line_no", (F.col("_pos") + 1).cast("long")))
+
+
+def split_fields(body: DataFrame) -> DataFrame:
+    """Split each ``_line`` by its file's separator into the time and the sensors' texts.
+
+    ``fields`` holds the positions 1 … width-1 of the layout: surplus fields
+    are cut and missing trailing ones are NULL; texts are kept as written.
+    """
     parts = F.when(F.col("separator") == ",", F.split("_line", ",", -1)).otherwise(F.split("_line", ";", -1))
     fields = F.when(F.col("width") > 1, F.transform(F.sequence(F.lit(1), F.col("width") - 1), lambda i: F.get(parts, i)))\
         .otherwise(F.array().cast("array<string>"))
-    return body.select("path", "plant_id", "base_name", "modification_time",
-                       (F.col("_pos") + 1).cast("long").alias("line_no"),
+    return body.select("path", "plant_id", "base_name", "modification_time", "line_no",
                        F.get(parts, 0).alias("ts_text"), fields.alias("fields"))
 
 

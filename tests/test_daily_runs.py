@@ -10,6 +10,7 @@ from helioguard.operators import exclusions as exc, validation as val
 from helioguard.operators.history import INACTIVE
 from helioguard.operators.report_files import write_report
 from helioguard.plans import daily
+from helioguard.plans.fleet import Fleet
 
 DAYS = ("2024-04-01 06:00:00", "2024-04-02 06:00:00")
 
@@ -46,6 +47,19 @@ def test_repeating_a_day_changes_nothing(spark, sf0001, store):
     assert daily.run_recorded_days(spark, sf0001, store.path, DAYS).commits() == before
 
 
+def test_a_run_reads_a_folder_of_files(spark, sf0001, store, tmp_path):
+    fleet = Fleet(spark, sf0001, DAYS[0])
+    for file in fleet.tables.landing_files.select("path", "content").collect():
+        target = tmp_path / file.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(file.content)
+    own = daily.RunStore(spark, str(tmp_path / "store"))
+    arrivals = daily.Arrivals(str(tmp_path / "landing"), *daily.recorded_configuration(fleet.tables, DAYS[0]))
+    daily.run_day(fleet, own, arrivals, DAYS[0])
+    first = store.read("snapshots").where(F.col("batch_id") == own.commits()[0][0])
+    assert first.count() and sorted(map(str, own.read("snapshots").collect())) == sorted(map(str, first.collect()))
+
+
 def test_a_purge_deletes_marked_samples_once(spark, sf0001, store):
     before = store.validated().select("raw_id", "plant_id", "ts")
     wanted = exc.purge_actions(before, store.read("exclusions", last=True)).where("action = 'TO_DELETE'").select("raw_id", "form_timestamp").collect()
