@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helioguard.functions.text import sensor_key_of
-from helioguard.operators.joins import SALT_BUCKETS, join_dimension
+from helioguard.operators.joins import BROADCAST_MAX_ROWS, SALT_BUCKETS, join_dimension
 from helioguard.operators.rules import active_rules
 
 # Mean irradiance above this (W/m²) means the plant is producing.
@@ -133,15 +133,23 @@ def failures_expr(sensors: list[str]) -> Column:
     return F.expr("concat(" + ", ".join(parts) + ")")
 
 
-def evaluate_samples(kept: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
+def profile_entries(profiles: DataFrame) -> int:
+    """Plants, rules and waiver spans that the profiles hold together: one profile may hold any number."""
+    lists = [F.size(f.name) for f in profiles.schema.fields if isinstance(f.dataType, T.ArrayType)]
+    return profiles.select(F.coalesce(F.sum(sum(lists, F.lit(1))), F.lit(0))).first()[0]
+
+
+def evaluate_samples(kept: DataFrame, profiles: DataFrame, how: str = "inner",
+                     max_entries: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Kept samples of plants with active rules, with severity and failures.
 
     Samples of plants without an active rule are left out (they stay pending), or
-    have null failures if ``how`` is ``left``.
+    have null failures if ``how`` is ``left``.  Profiles are broadcast if they hold at most
+    ``max_entries`` rules and waiver spans; beyond that, samples are shuffled and salted.
     """
     sensors = sensor_columns(kept)
-    joined = join_dimension(kept, profiles, ["plant_id"], how, rows=profiles.count(), salt_buckets=SALT_BUCKETS,
-                            salt_source="raw_id")
+    joined = join_dimension(kept, profiles, ["plant_id"], how, rows=profile_entries(profiles), max_rows=max_entries,
+                            salt_buckets=SALT_BUCKETS, salt_source="raw_id")
     ghi_count, severity = severity_expr(sensors)
     # Spark copies a plain expression into every filter on it and would test all rules
     # several times per sample; one that depends on the partition stays where it is.

@@ -44,7 +44,7 @@ def _catalog(spark):
                                  "plant_id string, position int, raw_name string, sensor string")
 
 
-def _evaluate(spark, rows, waivers=None):
+def _evaluate(spark, rows, waivers=None, **options):
     rules = _rules(spark)
     catalog = _catalog(spark)
     bindings = rl.rule_bindings(rules, catalog)
@@ -53,7 +53,7 @@ def _evaluate(spark, rows, waivers=None):
         [], "plant_id string, sensor_key string, interval_start timestamp_ntz, interval_end timestamp_ntz")
     profiles = val.plant_profiles(rules, bindings, ghi, waivers, SENSORS)
     readings = _readings(spark, rows)
-    return val.evaluate_samples(dedup.first_arrivals(readings), profiles)
+    return val.evaluate_samples(dedup.first_arrivals(readings), profiles, **options)
 
 
 def test_rule_sync_last_writer_and_rejects(spark):
@@ -64,6 +64,15 @@ def test_rule_sync_last_writer_and_rejects(spark):
     assert rules[0].is_active is True and rules[0].min_value == Decimal(5)
 
 
+def test_large_profiles_are_salted_with_the_same_result(spark):
+    rows = [(_minute(m), (m, m, m - 20, m % 3, m - 9)) for m in range(40)]
+    sent, salted = (_evaluate(spark, rows, how="left", max_entries=n) for n in (100, 4))  # one plant, more than four rules
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (sent, salted)]
+    assert "strategy=broadcast" in plans[0] and "strategy=broadcast" not in plans[1] and "_salt" in plans[1]
+    assert sorted(map(str, sent.collect())) == sorted(map(str, salted.select(sent.columns).collect()))
+    assert salted.count() == 40
+
+
 def test_pattern_binding_literal_and_regex(spark):
     rules = spark.createDataFrame([
         ("p", "temp.*modulo", "range", 1, True), ("p", "temp.+modulo", "range", 2, True),
