@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from helioguard.llm import decontamination, exact_dedup, simhash
+from helioguard.llm.common import staged
 from helioguard.llm.components import connected_components
 
 TEXTS = [(1, "a b c"), (2, "a b c"), (3, "A b c"), (4, None), (5, ""), (6, "long " * 20_000), (6, "long " * 20_000),
@@ -47,6 +48,12 @@ def test_components_reach_across_long_chains(spark):
     assert {r.node: r.component for r in found} == {n: 0 for n in range(61)} | {100: 100, 200: 100, 300: 100}
 
 
+def test_fingerprints_are_not_broadcast_to_find_links(spark, capsys):
+    simhash.link_fingerprints(staged(spark.range(100).withColumnRenamed("id", "fp"), "few")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_share_a_group(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     groups = defaultdict(set)
