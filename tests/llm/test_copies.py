@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from helioguard.llm import decontamination, exact_dedup, simhash
+from helioguard.llm import components, decontamination, exact_dedup, simhash
 from helioguard.llm.common import staged
 from helioguard.llm.components import connected_components
 
@@ -54,6 +54,13 @@ def test_fingerprints_are_not_broadcast_to_find_links(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_links_are_not_broadcast_to_find_components(spark, capsys, monkeypatch):
+    monkeypatch.setattr(components, "staged", lambda table, name: (table.explain(), staged(table, name))[1])
+    connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_near_copies_share_a_group(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     groups = defaultdict(set)
