@@ -172,6 +172,28 @@ def build_index(vectors: DataFrame, scale: int = 256) -> tuple[DataFrame, SplitT
     return placed.withColumn("block", F.pmod(F.xxhash64("row"), F.get(F.lit(blocks), F.col("leaf").cast("int")))), tree
 
 
+def visited_blocks(searches: pa.RecordBatch, tree: SplitTree, widely: bool) -> Iterator[pa.RecordBatch]:
+    """Each search once for every block that it visits: those of its own leaf or, ``widely``, of all open leaves.
+
+    A search may visit every leaf, so they come in batches of at most BLOCK_SEARCHES rows.
+    """
+    for first in range(0, len(searches), TOGETHER):
+        batch = searches.slice(first, TOGETHER)
+        points = _matrix(batch["point"], tree.size)
+        if widely:
+            search, leaf = tree.open_leaves(points, batch["low"].to_numpy(), batch["high"].to_numpy())
+        else:
+            search, leaf = np.arange(len(points)), tree.descend(np.pad(points, ((0, 0), (0, 1))))[0]
+        times = tree.blocks[leaf]
+        block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        search, leaf = np.repeat(search, times), np.repeat(leaf, times)
+        for at in range(0, len(search), BLOCK_SEARCHES):
+            part = slice(at, at + BLOCK_SEARCHES)
+            visited = batch.take(pa.array(search[part]))
+            yield pa.record_batch([*visited.columns, pa.array(leaf[part]), pa.array(block[part])],
+                                  [*visited.schema.names, "leaf", "block"])
+
+
 def _compare(rows: pa.Table, searches: pa.Table, size: int, k: int) -> pa.Table:
     """The ``k`` best rows of one block for each search: larger scores first, then smaller ids."""
     rows, found = rows.sort_by("vec_id"), []
@@ -214,18 +236,8 @@ def best_rows(rows: DataFrame, tree: SplitTree, searches: DataFrame, k: int) ->
 
     def compared(searches: DataFrame, widely: bool) -> DataFrame:
         def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = shared.value
             for batch in batches:
-                points = _matrix(batch["point"], tree.size)
-                if widely:
-                    search, leaf = tree.open_leaves(points, batch["low"].to_numpy(), batch["high"].to_numpy())
-                else:
-                    search, leaf = np.arange(len(points)), tree.descend(np.pad(points, ((0, 0), (0, 1))))[0]
-                times = tree.blocks[leaf]
-                block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                visited = batch.take(pa.array(np.repeat(search, times)))
-                yield pa.record_batch([*visited.columns, pa.array(np.repeat(leaf, times)), pa.array(block)],
-                                      [*visited.schema.names, "leaf", "block"])
+                yield from visited_blocks(batch, shared.value, widely)
 
         schema = StructType([*searches.schema, StructField("leaf", LongType()), StructField("block", LongType())])
         visited = searches.mapInArrow(visits, schema).withColumn("part", F.pmod(F.xxhash64("search"), F.lit(parts)))

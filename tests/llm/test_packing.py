@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -121,3 +122,18 @@ def test_closed_leaves_hold_nothing_wanted():
     opened = set(zip(*map(np.ndarray.tolist, tree.open_leaves(searches, low, high))))
     wanted = {(s, leaf[r]) for s, r in zip(*np.nonzero((scores >= low[:, None]) & (scores <= high[:, None])))}
     assert wanted <= opened and len(opened) < 0.8 * tree.leaves * len(searches)
+
+
+def test_searches_that_visit_every_leaf_come_in_small_batches():
+    rows = np.random.default_rng(4).normal(size=(20_000, 3))
+    tree = hard_negatives.SplitTree(rows[:10_000], 400_000, 3, 10.0)
+    for node in tree.nodes:  # ranges that rule out nothing
+        node.least[:], node.most[:] = 0, np.inf
+    tree.blocks = np.ones(tree.leaves, np.int64)
+    n = 1_000
+    searches = pa.record_batch({"search": pa.array(np.arange(n)), "point": pa.array(rows[:n].tolist()),
+                                "low": pa.array(np.full(n, -np.inf)), "high": pa.array(np.full(n, np.inf))})
+    visited = list(hard_negatives.visited_blocks(searches, tree, True))
+    assert tree.leaves > 50 and max(map(len, visited)) <= hard_negatives.BLOCK_SEARCHES
+    pairs = {pair for batch in visited for pair in zip(batch["search"].to_pylist(), batch["leaf"].to_pylist())}
+    assert len(pairs) == sum(map(len, visited)) == n * tree.leaves
