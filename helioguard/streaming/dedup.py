@@ -22,14 +22,11 @@ KEYS = T.StructType([
 ])
 
 
-def split_batch(spark: SparkSession, batch: DataFrame, store: str, epoch: int) -> tuple[DataFrame, DataFrame]:
-    """(kept, archived) rows of one batch, given the keys kept by earlier batches."""
+def mark_batch(spark: SparkSession, batch: DataFrame, store: str, epoch: int) -> DataFrame:
+    """A batch with the column ``kept``, given the keys kept by earlier batches: only keys and ids are shuffled."""
     seen = read_table(spark, store, "kept_keys", KEYS, before_epoch=epoch)
-    firsts = dedup.first_arrivals(batch)
-    probe = firsts.withColumn("day", F.to_date("ts"))
-    kept = probe.join(seen, ["plant_id", "ts", "day"], "left_anti").drop("day")
-    archived = batch.join(kept.select("raw_id"), "raw_id", "left_anti")
-    return kept, archived
+    firsts = batch.groupBy(*dedup.KEY).agg(F.min("raw_id").alias("raw_id")).withColumn("day", F.to_date("ts"))
+    return dedup.mark_ids(batch, dedup.packed_ids(firsts.join(seen, ["plant_id", "ts", "day"], "left_anti")), "kept")
 
 
 def record_keys(kept: DataFrame, store: str, epoch: int) -> None:
@@ -41,17 +38,11 @@ def deduplicate_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
     """Run the stream to the end and return (raw_id, plant_id, ts, kept) for every sample."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        kept, archived = split_batch(spark, batch, store, epoch)
-        kept = kept.persist()
+        marked = mark_batch(spark, batch, store, epoch)
+        archived = marked.where("NOT kept").drop("kept")
         write_epoch(archived.withColumn("detected_at", F.lit(as_of).cast("timestamp_ntz")), store, "duplicates", epoch)
-        write_epoch(batch.select("raw_id", "plant_id", "ts")
-                    .join(kept.select("raw_id", F.lit(True).alias("kept")), "raw_id", "left")
-                    .select("raw_id", "plant_id", "ts", F.coalesce("kept", F.lit(False)).alias("kept")),
-                    store, "dedup_result", epoch)
-        record_keys(kept, store, epoch)
-        kept.unpersist()
-        batch.unpersist()
+        write_epoch(marked.select("raw_id", "plant_id", "ts", "kept"), store, "dedup_result", epoch)
+        record_keys(marked.where("kept"), store, epoch)
 
     drain(arrivals(spark, source_dir, schema, max_files), process, f"{store}/_checkpoint_dedup")
     result = T.StructType([T.StructField("raw_id", T.LongType()), T.StructField("plant_id", T.StringType()),

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from helioguard.operators import validation as val
 from helioguard.plans.fleet import Fleet
-from helioguard.streaming.dedup import record_keys, split_batch
+from helioguard.session import saved
+from helioguard.streaming.dedup import mark_batch, record_keys
 from helioguard.streaming.store import arrivals, drain, read_table, write_epoch
 
 RESULT = T.StructType([
@@ -36,10 +37,9 @@ def validation_stream(spark: SparkSession, fleet: Fleet, source_dir: str, store:
     as_of = fleet.as_of
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        kept, archived = split_batch(spark, batch, store, epoch)
-        kept = kept.persist()
-        evaluated = val.evaluate_samples(kept, profiles).persist()
+        marked = mark_batch(spark, batch, store, epoch)
+        kept, archived = marked.where("kept").drop("kept"), marked.where("NOT kept").drop("kept")
+        evaluated = saved(val.evaluate_samples(kept, profiles))
         validation = val.rule_validation(evaluated)
         write_epoch(validation, store, "validation", epoch)
         write_epoch(val.validated_rows(evaluated, as_of), store, "validated", epoch)
@@ -47,8 +47,6 @@ def validation_stream(spark: SparkSession, fleet: Fleet, source_dir: str, store:
         write_epoch(val.raw_status_update(validation, as_of), store, "raw_status", epoch)
         write_epoch(archived.withColumn("detected_at", F.lit(as_of).cast("timestamp_ntz")), store, "duplicates", epoch)
         record_keys(kept, store, epoch)
-        for df in (evaluated, kept, batch):
-            df.unpersist()
 
     drain(arrivals(spark, source_dir, schema, max_files), process, f"{store}/_checkpoint_validation")
     return read_table(spark, store, "validation", RESULT)

@@ -3,6 +3,7 @@
 import pytest
 
 from helioguard.operators import dedup
+from helioguard.streaming.dedup import mark_batch
 
 # Ids far apart, below zero, repeated and missing.
 SAMPLES = [(5, "a", 1), (3, "a", 1), (3, "a", 1), (-70, "b", 1), (64, "b", 1), (1 << 40, "b", 2), (None, "b", 3), (4096, "a", 2),
@@ -29,3 +30,12 @@ def test_whole_samples_are_not_shuffled(spark, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_arriving_samples_are_marked_without_a_shuffle(spark, capsys, tmp_path):
+    batch = spark.createDataFrame([(5, "a"), (3, "a"), (4, "b")], "raw_id long, plant_id string").selectExpr(
+        "*", "TIMESTAMP_NTZ '2024-04-01 10:00:00' AS ts")
+    marked = mark_batch(spark, batch, str(tmp_path), 0)
+    marked.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert {r.raw_id: r.kept for r in marked.collect()} == {3: True, 4: True, 5: False}
