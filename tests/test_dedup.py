@@ -21,7 +21,8 @@ def test_samples_are_told_apart_by_any_ids(spark, monkeypatch, words):
     assert sorted(later, key=str) == sorted((s[0] for s in SAMPLES if s[0] not in first), key=str)
 
 
-def test_whole_samples_are_not_shuffled(spark, capsys):
+def test_whole_samples_are_not_shuffled(spark, capsys, monkeypatch):
+    monkeypatch.setattr(dedup, "SMALL_WORDS", 0)
     raw = spark.createDataFrame(SAMPLES, "raw_id long, plant_id string, ts long")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
