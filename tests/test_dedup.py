@@ -40,3 +40,18 @@ def test_arriving_samples_are_marked_without_a_shuffle(spark, capsys, tmp_path):
     marked.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert {r.raw_id: r.kept for r in marked.collect()} == {3: True, 4: True, 5: False}
+
+
+def test_new_samples_are_compared_with_stored_times_of_their_days(spark):
+    # Made-up samples: one was stored before, one has a stored time of another plant.
+    def samples(*rows):
+        return spark.createDataFrame(rows, "raw_id long, plant_id string, t string").selectExpr(
+            "raw_id", "plant_id", "CAST(t AS timestamp_ntz) AS ts")
+
+    stored = samples((1, "a", "2024-03-01 10:00:00"), (2, "a", "2024-03-02 10:00:00"), (3, "a", "2024-03-02 11:00:00"),
+                     (4, "b", "2024-03-01 10:00:00"), (5, "a", "2024-03-03 10:00:00"))
+    new = samples((6, "a", "2024-03-02 10:00:00"), (7, "a", "2024-03-02 12:00:00"), (8, "b", "2024-03-03 10:00:00"))
+    assert {r.raw_id for r in dedup.unseen(new, stored).collect()} == {7, 8}
+    near = dedup.times_on_days_of(new, stored).collect()
+    assert sorted((r.plant_id, r.ts.day, r.ts.hour) for r in near) == [("a", 2, 10), ("a", 2, 11)]
+    assert dedup.unseen(new.limit(0), stored).count() == 0 and dedup.unseen(new, stored.limit(0)).count() == 3
