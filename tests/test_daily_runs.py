@@ -120,3 +120,17 @@ def test_the_last_delivery_of_a_path_counts(spark):
                       "('b', '2024-04-01 07:00:00', 'late', 3L) AS t(p, m, c, d)")
     found = daily.last_deliveries(first, later, DAYS[0]).collect()
     assert {(r.path, r.content) for r in found} == {("a", "two"), ("b", "old")}
+
+
+def test_contents_stay_where_they_lie_when_the_last_deliveries_are_chosen(spark, capsys):
+    # Made-up deliveries: the second one of a path replaces the first.
+    files = spark.sql("SELECT p AS path, timestamp_ntz'2024-04-01 01:00:00' AS modification_time, c AS content, d AS delivery_id "
+                      "FROM VALUES ('a', 'old', -1L), ('a', 'new', 1L), ('b', 'only', -1L) AS t(p, c, d)")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        last = daily.last_of_paths(files, DAYS[0])
+        last.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert {(r.path, r.content) for r in last.collect()} == {("a", "new"), ("b", "only")}
