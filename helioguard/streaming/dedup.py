@@ -25,8 +25,9 @@ KEYS = T.StructType([
 def mark_batch(spark: SparkSession, batch: DataFrame, store: str, epoch: int) -> DataFrame:
     """A batch with the column ``kept``, given the keys kept by earlier batches: only keys and ids are shuffled."""
     seen = read_table(spark, store, "kept_keys", KEYS, before_epoch=epoch)
-    firsts = batch.groupBy(*dedup.KEY).agg(F.min("raw_id").alias("raw_id")).withColumn("day", F.to_date("ts"))
-    return dedup.mark_ids(batch, dedup.packed_ids(firsts.join(seen, ["plant_id", "ts", "day"], "left_anti")), "kept")
+    firsts = batch.groupBy(*dedup.KEY).agg(F.min("raw_id").alias("raw_id"))
+    new = firsts.join(dedup.times_on_days_of(batch, seen), dedup.KEY, "left_anti")
+    return dedup.mark_ids(batch, dedup.packed_ids(new), "kept")
 
 
 def record_keys(kept: DataFrame, store: str, epoch: int) -> None:
